@@ -54,6 +54,12 @@ def _clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_orders(_raw_orders(spark, data_dir))
 
 
+def _order_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed dates of the kept orders: the same dates as the clean and enriched orders,
+    without imputation or joins, for the churn anchor."""
+    return cleaning.parsed_orders(_raw_orders(spark, data_dir)).select("order_date")
+
+
 def _clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_customers(_raw_customers(spark, data_dir))
 
@@ -284,12 +290,12 @@ def completed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest order date and the churn cutoff 90 days before it."""
-    return reports.churn_cutoff(_clean_orders(spark, data_dir))
+    return reports.churn_cutoff(_order_dates(spark, data_dir))
 
 
 def recent_completed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completed clean orders on or after the churn cutoff."""
-    return reports.recent_completed_orders(_clean_orders(spark, data_dir))
+    return reports.recent_completed_orders(_clean_orders(spark, data_dir), dated_orders=_order_dates(spark, data_dir))
 
 
 # ---------------------------------------------------------------- customers and orders
@@ -297,12 +303,16 @@ def recent_completed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn flag of every clean customer."""
-    return reports.churn_flags(_clean_orders(spark, data_dir), _clean_customers(spark, data_dir))
+    return reports.churn_flags(
+        _clean_orders(spark, data_dir), _clean_customers(spark, data_dir), dated_orders=_order_dates(spark, data_dir)
+    )
 
 
 def customer_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order summary per clean customer."""
-    return reports.customer_order_summary(_clean_orders(spark, data_dir), _clean_customers(spark, data_dir))
+    return reports.customer_order_summary(
+        _clean_orders(spark, data_dir), _clean_customers(spark, data_dir), dated_orders=_order_dates(spark, data_dir)
+    )
 
 
 def signup_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -378,8 +388,9 @@ def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     latest order date and cutoff beside it."""
     enriched = _enriched(spark, data_dir)
     folder = run_folder(spark, "top_customers")
-    write_csv_report(reports.top_customers(enriched), report_path(folder, "top_customers"))
-    write_csv_report(reports.churn_cutoff(enriched), f"{folder}/churn_cutoff")
+    dates = _order_dates(spark, data_dir)
+    write_csv_report(reports.top_customers(enriched, dated_orders=dates), report_path(folder, "top_customers"))
+    write_csv_report(reports.churn_cutoff(dates), f"{folder}/churn_cutoff")
     return load_report(spark, folder, "top_customers")
 
 
@@ -447,20 +458,20 @@ def report_catalog(spark: SparkSession, data_dir: str, name: str = "monthly_reve
 def report_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top customers report written as header CSV and read back."""
     path = f"{run_folder(spark, 'report_csv_round_trip')}/top_customers"
-    write_csv_report(reports.top_customers(_enriched(spark, data_dir)), path)
+    write_csv_report(reports.top_customers(_enriched(spark, data_dir), dated_orders=_order_dates(spark, data_dir)), path)
     return read_csv_report(spark, path, REPORT_SCHEMAS["top_customers"], "top_customers")
 
 
 def report_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top customers report as one JSON object per row, nulls explicit."""
-    return json_records(reports.top_customers(_enriched(spark, data_dir)), key_cols=["customer_id"])
+    return json_records(_top(spark, data_dir), key_cols=["customer_id"])
 
 
 # ---------------------------------------------------------------- dashboard views
 
 
 def _top(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.top_customers(_enriched(spark, data_dir))
+    return reports.top_customers(_enriched(spark, data_dir), dated_orders=_order_dates(spark, data_dir))
 
 
 def revenue_month_range(spark: SparkSession, data_dir: str, start: str | None = views.DEFAULT_RANGE_START, end: str | None = views.DEFAULT_RANGE_END) -> DataFrame:

@@ -51,11 +51,11 @@ def read_inputs(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> tup
     return raw_orders, raw_customers, products
 
 
-def build_reports(enriched: DataFrame) -> dict[str, DataFrame]:
+def build_reports(enriched: DataFrame, dated_orders: DataFrame | None = None) -> dict[str, DataFrame]:
     """The four reports over the joined table."""
     return {
         "monthly_revenue": reports.monthly_revenue(enriched),
-        "top_customers": reports.top_customers(enriched),
+        "top_customers": reports.top_customers(enriched, dated_orders=dated_orders),
         "category_performance": reports.category_performance(enriched),
         "regional_analysis": reports.regional_analysis(enriched),
     }
@@ -83,7 +83,7 @@ def run_all_reports(
     enriched = spark.read.parquet(f"{out}/enriched_orders")
     write_csv_report(quality.unmatched_report(orders_with_customers(orders, customers), enriched), f"{out}/unmatched_report")
 
-    for name, df in build_reports(enriched).items():
+    for name, df in build_reports(enriched, dated_orders=orders).items():
         write_csv_report(df, report_path(out, name))
     stored = {name: load_report(spark, out, name) for name in REPORT_OUTPUTS}
 
@@ -93,7 +93,7 @@ def run_all_reports(
         row = counts[name].agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("output"), "rows")
         manifest = row if manifest is None else manifest.unionByName(row)
 
-    cutoff = reports.churn_cutoff(enriched)
+    cutoff = reports.churn_cutoff(orders)
     summary = cutoff.select(
         "latest_order_date",
         "churn_cutoff",

@@ -72,18 +72,27 @@ def customer_spend(enriched: DataFrame) -> DataFrame:
     )
 
 
-def top_customers(enriched: DataFrame, k: int = DEFAULT_TOP_K, churn_days: int = DEFAULT_CHURN_DAYS) -> DataFrame:
+def top_customers(
+    enriched: DataFrame,
+    k: int = DEFAULT_TOP_K,
+    churn_days: int = DEFAULT_CHURN_DAYS,
+    dated_orders: DataFrame | None = None,
+) -> DataFrame:
     """The ``k`` customers with the largest completed spend (ties by id), with a churn flag:
     churned unless a completed order falls on or after ``churn_days`` before the latest
     order of any status. The limit is the report itself (a top-k); it runs as a map-side
-    top-k, so no task sees more than ``k`` rows per partition."""
+    top-k, so no task sees more than ``k`` rows per partition.
+
+    ``dated_orders`` is any table with the same ``order_date`` values as ``enriched`` (such
+    as the parsed orders); the latest date is read from it instead of the joined table."""
     top = customer_spend(enriched).orderBy(F.desc("total_spend"), F.asc("customer_id")).limit(k)
+    anchor = enriched if dated_orders is None else dated_orders
     return top.select(
         "customer_id",
         "name",
         "region",
         "total_spend",
-        is_churned(F.col("last_completed_date"), enriched, churn_days).alias("churned"),
+        is_churned(F.col("last_completed_date"), anchor, churn_days).alias("churned"),
     ).orderBy(F.desc("total_spend"), F.asc("customer_id"))
 
 
@@ -203,8 +212,11 @@ def monthly_status_counts(orders: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("num_orders") / month_total)
 
 
-def churn_flags(orders: DataFrame, customers: DataFrame, churn_days: int = DEFAULT_CHURN_DAYS) -> DataFrame:
-    """Per clean customer: last completed order date and churn flag."""
+def churn_flags(
+    orders: DataFrame, customers: DataFrame, churn_days: int = DEFAULT_CHURN_DAYS, dated_orders: DataFrame | None = None
+) -> DataFrame:
+    """Per clean customer: last completed order date and churn flag. ``dated_orders``
+    optionally supplies the order dates for the latest-date anchor."""
     last = (
         completed(orders)
         .where(F.col("customer_id").isNotNull())
@@ -217,12 +229,14 @@ def churn_flags(orders: DataFrame, customers: DataFrame, churn_days: int = DEFAU
         .select(
             "customer_id",
             "last_completed_date",
-            is_churned(F.col("last_completed_date"), orders, churn_days).alias("churned"),
+            is_churned(F.col("last_completed_date"), orders if dated_orders is None else dated_orders, churn_days).alias("churned"),
         )
     )
 
 
-def customer_order_summary(orders: DataFrame, customers: DataFrame, churn_days: int = DEFAULT_CHURN_DAYS) -> DataFrame:
+def customer_order_summary(
+    orders: DataFrame, customers: DataFrame, churn_days: int = DEFAULT_CHURN_DAYS, dated_orders: DataFrame | None = None
+) -> DataFrame:
     """One row per clean customer with order counts, completed spend, first and last order
     day and the churn flag; customers without orders get zeros and nulls."""
     is_done = F.col("status") == F.lit(COMPLETED)
@@ -249,14 +263,18 @@ def customer_order_summary(orders: DataFrame, customers: DataFrame, churn_days:
             F.coalesce("completed_spend", F.lit(0.0)).alias("completed_spend"),
             "first_order_date",
             "last_order_date",
-            is_churned(F.col("last_completed_date"), orders, churn_days).alias("churned"),
+            is_churned(F.col("last_completed_date"), orders if dated_orders is None else dated_orders, churn_days).alias(
+                "churned"
+            ),
         )
     )
 
 
-def recent_completed_orders(orders: DataFrame, churn_days: int = DEFAULT_CHURN_DAYS) -> DataFrame:
+def recent_completed_orders(
+    orders: DataFrame, churn_days: int = DEFAULT_CHURN_DAYS, dated_orders: DataFrame | None = None
+) -> DataFrame:
     """Completed orders dated on or after the churn cutoff."""
-    cutoff = F.date_sub(latest_order_date(orders), churn_days)
+    cutoff = F.date_sub(latest_order_date(orders if dated_orders is None else dated_orders), churn_days)
     return completed(orders).where(F.col("order_date") >= cutoff)
 
 

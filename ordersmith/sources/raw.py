@@ -60,6 +60,18 @@ def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
     return f"{data_dir.rstrip('/')}/{name}.{fmt}"
 
 
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """Spread a table that arrives in fewer partitions than the cluster has cores (such as
+    one large file with a single row group) over all cores before per-row parsing.
+
+    A table read from many files already has at least that many partitions and is left
+    as it is, so large inputs pay no extra shuffle."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read a table as stored. CSV is read with a header, every column as text, an empty
     field as null, and no white space trimmed."""
@@ -109,12 +121,12 @@ def bind_columns(
 
 def read_raw_orders(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """The raw order feed with its declared schema and null tokens as null."""
-    return bind_columns(read_table(spark, path, fmt), ORDER_SCHEMA, "raw_orders")
+    return bind_columns(spread_over_cores(read_table(spark, path, fmt)), ORDER_SCHEMA, "raw_orders")
 
 
 def read_raw_customers(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """The raw customer register with its declared schema and null tokens as null."""
-    return bind_columns(read_table(spark, path, fmt), CUSTOMER_SCHEMA, "raw_customers")
+    return bind_columns(spread_over_cores(read_table(spark, path, fmt)), CUSTOMER_SCHEMA, "raw_customers")
 
 
 def read_checked(
@@ -124,7 +136,7 @@ def read_checked(
 
     A missing path fails in the reader with an error naming the path; emptiness is checked
     with ``isEmpty``, which stops at the first row."""
-    df = bind_columns(read_table(spark, path, fmt), schema, table)
+    df = bind_columns(spread_over_cores(read_table(spark, path, fmt)), schema, table)
     if df.isEmpty():
         raise EmptyInputError(f"{table}: input has no data rows: {path}")
     return df
