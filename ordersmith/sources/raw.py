@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampNTZType
 
 from ordersmith.functions.text import NULL_TOKENS, null_tokens_to_null
 
@@ -22,7 +22,7 @@ ORDER_SCHEMA = StructType(
         StructField("amount", StringType()),
         StructField("order_date", StringType()),
         StructField("status", StringType()),
-        StructField("received_at", TimestampType()),
+        StructField("received_at", TimestampNTZType()),
     ]
 )
 
@@ -33,7 +33,7 @@ CUSTOMER_SCHEMA = StructType(
         StructField("email", StringType()),
         StructField("region", StringType()),
         StructField("signup_date", StringType()),
-        StructField("received_at", TimestampType()),
+        StructField("received_at", TimestampNTZType()),
     ]
 )
 
