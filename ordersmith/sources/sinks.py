@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ordersmith.sources.raw import bind_columns, read_table
+from ordersmith.sources.raw import bind_columns
 
 
 def write_csv_report(df: DataFrame, path: str, single_file: bool = True) -> None:
@@ -30,11 +30,33 @@ def write_csv_report(df: DataFrame, path: str, single_file: bool = True) -> None
     )
 
 
+# Stands in for a quoted empty field while reading, so it is told apart from a null.
+_EMPTY_MARK = "\u0000empty\u0000"
+
+
+def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """Read header CSV as text: an unquoted empty field is null, a quoted ``""`` is the
+    empty string, and everything else is kept as written."""
+    raw = (
+        spark.read.option("header", True)
+        .option("inferSchema", False)
+        .option("escape", '"')
+        .option("multiLine", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("emptyValue", _EMPTY_MARK)
+        .csv(path)
+    )
+    return raw.select(
+        *[F.when(F.col(c) == F.lit(_EMPTY_MARK), F.lit("")).otherwise(F.col(c)).alias(c) for c in raw.columns]
+    )
+
+
 def read_csv_report(spark: SparkSession, path: str, schema: StructType, name: str = "report") -> DataFrame:
     """Read a CSV report written by :func:`write_csv_report`, bound by column name and cast
     to ``schema``. No text is treated as a null token: an empty field is null and ``""``
     is the empty string."""
-    return bind_columns(read_table(spark, path, "csv"), schema, name, tokens=())
+    return bind_columns(read_csv_text(spark, path), schema, name, tokens=())
 
 
 def json_records(df: DataFrame, key_cols: list[str] | None = None) -> DataFrame:
