@@ -72,8 +72,15 @@ def write_json_records(df: DataFrame, path: str) -> None:
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write a Parquet table, replacing earlier output; optionally partitioned (a null
-    partition value goes to Hive's default partition and reads back as null)."""
-    w = df.write.mode("overwrite")
+    partition value goes to Hive's default partition and reads back as null).
+
+    A partitioned write is first range-partitioned by the partition columns and a hash of
+    each row: tasks get equal shares, a large partition value is split over several files,
+    and the file count stays near the shuffle partition count instead of tasks times
+    partition values."""
     if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
+        row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
+        df = df.repartitionByRange(*[F.col(c) for c in partition_by], row_hash)
+        df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
