@@ -65,11 +65,12 @@ def spread_over_cores(df: DataFrame) -> DataFrame:
     one large file with a single row group) over all cores before per-row parsing.
 
     A table read from many files already has at least that many partitions and is left
-    as it is, so large inputs pay no extra shuffle. Rows are placed by a hash of their own
-    values, so a retried task sends every row to the same place again."""
+    as it is, so large inputs pay no extra shuffle. The round-robin spread keeps column
+    pruning (only the columns a query uses are read), and Spark sorts rows locally before
+    dealing them out, so a retried task sends every row to the same place again."""
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, F.xxhash64(*[F.col(c) for c in df.columns]))
+        return df.repartition(cores)
     return df
 
 
