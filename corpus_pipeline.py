@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersmith.llm import bpe, decontamination, pii, quality, simhash
-from ordersmith.llm.common import stored
+from ordersmith.llm.common import on_columns, stored
 from ordersmith.llm.jobs import table, vocabulary_path
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    return quality.judged(docs, table(spark, data_dir, "labels")).where("kept").select(docs.columns)
+    labels = table(spark, data_dir, "labels")
+    return on_columns(docs, ["doc_id", "text", "lang"], lambda d: quality.judged(d, labels).where("kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -27,14 +28,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold too much benchmark text."""
-    found = decontamination.with_passages(docs, table(spark, data_dir, "benchmark"))
-    return found.where("not contaminated").select(docs.columns)
+    benchmark = table(spark, data_dir, "benchmark")
+    search = lambda d: decontamination.with_passages(d, benchmark).where("not contaminated")
+    return on_columns(docs, ["doc_id", "text"], search)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace personal data by its kind, and count the characters anew."""
-    found = pii.with_spans(docs).withColumn("text", pii.masked(F.col("text"), F.col("spans")))
-    return found.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    mask = lambda d: pii.with_spans(d).withColumn("text", pii.masked(F.col("text"), F.col("spans")))
+    masked = on_columns(docs, ["doc_id", "text"], mask)
+    return masked.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -49,6 +49,16 @@ def split_words(text: Column) -> Column:
     return F.array_remove(F.split(text, r"[ \t-\r]+", -1), "")
 
 
+def on_columns(docs: DataFrame, used: list[str], step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``step`` applied to the columns ``used`` of ``docs``; the others are carried past it.
+
+    So a step may add columns of any name without touching those that ``docs`` has."""
+    others = [c for c in docs.columns if c not in used]
+    carried = F.struct(*(F.col(f"`{c}`") for c in others)) if others else F.lit(0)
+    done = step(docs.select(*used, carried.alias("carried_columns")))
+    return done.select(*(F.col(c) if c in used else F.col("carried_columns")[c].alias(c) for c in docs.columns))
+
+
 def fresh_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores in front until no column of ``df`` has it."""
     taken = {c.lower() for c in df.columns}
