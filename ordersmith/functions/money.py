@@ -1,8 +1,8 @@
 """Money aggregation, rounding and display text.
 
-Sums are taken in whole micro-units (millionths) as 64-bit integers, so a total does not
-depend on how rows are partitioned or in which order partial sums are merged. Values too
-large for that (|x| >= 1e12) are summed as doubles and added on, so no row is dropped.
+Sums are taken in decimals with ten places, so a total does not depend on how rows are
+partitioned or in which order partial sums are merged. Values of 1e18 and more, which no
+such decimal holds, are summed as doubles and added on, so no row is dropped.
 """
 
 from __future__ import annotations
@@ -12,18 +12,17 @@ from pyspark.sql import functions as F
 
 from ordersmith.functions.text import as_col
 
-MICROS = 1_000_000
-EXACT_LIMIT = 1e12
+EXACT_TYPE = "decimal(28,10)"
+EXACT_LIMIT = 1e18
 EM_DASH = "—"
 
 
 def money_sum(c: Column | str) -> Column:
     """Sum of a money column with null as 0; 0 for an empty or all-null group."""
     x = as_col(c)
-    small = F.when(F.abs(x) < F.lit(EXACT_LIMIT), F.rint(x * F.lit(MICROS)).cast("long"))
+    small = F.when(F.abs(x) < F.lit(EXACT_LIMIT), x.cast(EXACT_TYPE))
     large = F.when(F.abs(x) >= F.lit(EXACT_LIMIT), x)
-    exact = F.coalesce(F.sum(small), F.lit(0)).cast("double") / F.lit(float(MICROS))
-    return exact + F.coalesce(F.sum(large), F.lit(0.0))
+    return F.coalesce(F.sum(small).cast("double"), F.lit(0.0)) + F.coalesce(F.sum(large), F.lit(0.0))
 
 
 def money_mean(c: Column | str) -> Column:

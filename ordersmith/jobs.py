@@ -51,7 +51,15 @@ def _stored_column(spark: SparkSession, data_dir: str, table: str, column: str)
 
 
 def _clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.clean_orders(_raw_orders(spark, data_dir))
+    """Clean orders from a stored copy of the parsed feed, so the text is parsed once though
+    imputation reads the rows several times."""
+    parsed = _stored_table(spark, "parsed_orders", cleaning.parsed_orders(_raw_orders(spark, data_dir)))
+    return cleaning.with_imputed_amounts(parsed)
+
+
+def _parsed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean orders whose missing amounts stay null, for reports that use no amount."""
+    return cleaning.parsed_orders(_raw_orders(spark, data_dir))
 
 
 def _order_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,12 +72,23 @@ def _clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_customers(_raw_customers(spark, data_dir))
 
 
+def _stored_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean customers to join orders with. Joining stored rows lets Spark split the orders of
+    a hot customer over tasks; it can't while the same stage still removes duplicates."""
+    return _stored_table(spark, "customers_clean", _clean_customers(spark, data_dir))
+
+
 def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich.enriched_orders(
-        _clean_orders(spark, data_dir), _clean_customers(spark, data_dir), _products(spark, data_dir)
+        _clean_orders(spark, data_dir), _stored_customers(spark, data_dir), _products(spark, data_dir)
     )
 
 
+def _with_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean orders with catalog columns, for reports that use nothing of the customer."""
+    return enrich.orders_with_products(_clean_orders(spark, data_dir), _products(spark, data_dir))
+
+
 def _stored_report(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
     """Write a report as header CSV into a new run folder and return it read back."""
     folder = run_folder(spark, name)
@@ -212,7 +231,7 @@ def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     write_table(cleaning.clean_customers(raw), f"{folder}/customers_clean")
     stored = spark.read.parquet(f"{folder}/customers_clean")
     write_csv_report(quality.customer_cleaning_report(raw, stored), f"{folder}/customer_cleaning_report")
-    rejects = quality.unparseable_values(_raw_orders(spark, data_dir).limit(0), raw)
+    rejects = quality.unparseable_signup_dates(raw)
     write_table(rejects, f"{folder}/rejects")
     return stored
 
@@ -222,10 +241,10 @@ def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     list of unparseable dates and amounts beside it; returns the stored table."""
     raw = _raw_orders(spark, data_dir)
     folder = run_folder(spark, "clean_orders")
-    write_table(cleaning.clean_orders(raw), f"{folder}/orders_clean")
+    write_table(_clean_orders(spark, data_dir), f"{folder}/orders_clean")
     stored = spark.read.parquet(f"{folder}/orders_clean")
     write_csv_report(quality.order_cleaning_report(raw, stored), f"{folder}/order_cleaning_report")
-    rejects = quality.unparseable_values(raw, _raw_customers(spark, data_dir).limit(0))
+    rejects = quality.unparseable_order_values(raw)
     write_table(rejects, f"{folder}/rejects")
     return stored
 
@@ -265,17 +284,17 @@ def duplicate_customer_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean orders per normalized status."""
-    return reports.status_counts(_clean_orders(spark, data_dir))
+    return reports.status_counts(_parsed_orders(spark, data_dir))
 
 
 def order_year_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean orders per month bucket, undated ones included."""
-    return reports.order_year_months(_clean_orders(spark, data_dir))
+    return reports.order_year_months(_parsed_orders(spark, data_dir))
 
 
 def monthly_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dated clean orders per month and status, with shares of the month."""
-    return reports.monthly_status_counts(_clean_orders(spark, data_dir))
+    return reports.monthly_status_counts(_parsed_orders(spark, data_dir))
 
 
 def repeated_order_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -298,13 +317,28 @@ def recent_completed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.recent_completed_orders(_clean_orders(spark, data_dir), dated_orders=_order_dates(spark, data_dir))
 
 
+def order_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current status of every order, for feeds that send an order again when it changes."""
+    return reports.order_latest_status(_raw_orders(spark, data_dir))
+
+
+def monthly_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers with at least one completed order per month."""
+    return reports.monthly_active_customers(_parsed_orders(spark, data_dir))
+
+
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers of each first month buy again in later months."""
+    return reports.customer_retention(_parsed_orders(spark, data_dir))
+
+
 # ---------------------------------------------------------------- customers and orders
 
 
 def churn_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn flag of every clean customer."""
     return reports.churn_flags(
-        _clean_orders(spark, data_dir), _clean_customers(spark, data_dir), dated_orders=_order_dates(spark, data_dir)
+        _parsed_orders(spark, data_dir), _clean_customers(spark, data_dir), dated_orders=_order_dates(spark, data_dir)
     )
 
 
@@ -317,7 +351,7 @@ def customer_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def signup_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean customers per sign-up month."""
-    return reports.signup_cohorts(_clean_orders(spark, data_dir), _clean_customers(spark, data_dir))
+    return reports.signup_cohorts(_parsed_orders(spark, data_dir), _clean_customers(spark, data_dir))
 
 
 def invalid_email_share_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -327,22 +361,22 @@ def invalid_email_share_by_region(spark: SparkSession, data_dir: str) -> DataFra
 
 def ordering_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct customer ids on clean orders and whether each is known."""
-    return reports.ordering_customer_ids(_clean_orders(spark, data_dir), _clean_customers(spark, data_dir))
+    return reports.ordering_customer_ids(_parsed_orders(spark, data_dir), _clean_customers(spark, data_dir))
 
 
 def region_customer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct ordering customers per region."""
-    return reports.region_customer_counts(_clean_orders(spark, data_dir), _clean_customers(spark, data_dir))
+    return reports.region_customer_counts(_parsed_orders(spark, data_dir), _clean_customers(spark, data_dir))
 
 
 def approx_region_customer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct ordering customers per region."""
-    return reports.approx_region_customer_counts(_clean_orders(spark, data_dir), _clean_customers(spark, data_dir))
+    return reports.approx_region_customer_counts(_parsed_orders(spark, data_dir), _clean_customers(spark, data_dir))
 
 
 def orders_with_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean order with its clean customer attached."""
-    return enrich.orders_with_customers(_clean_orders(spark, data_dir), _clean_customers(spark, data_dir))
+    return enrich.orders_with_customers(_clean_orders(spark, data_dir), _stored_customers(spark, data_dir))
 
 
 def orders_with_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -353,7 +387,7 @@ def orders_with_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean orders with no known customer or product, written as a flagged table."""
     flagged = reports.orphan_orders(
-        _clean_orders(spark, data_dir), _clean_customers(spark, data_dir), _products(spark, data_dir)
+        _parsed_orders(spark, data_dir), _stored_customers(spark, data_dir), _products(spark, data_dir)
     )
     return _stored_table(spark, "orphan_orders", flagged)
 
@@ -367,20 +401,29 @@ def product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enriched_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean orders joined to clean customers and the catalog."""
-    return _enriched(spark, data_dir)
+    """Clean orders joined to clean customers and the catalog, stored for the reports with the
+    counts of unmatched orders beside it; returns the stored table."""
+    folder = run_folder(spark, "enriched_orders")
+    customers = _stored_customers(spark, data_dir)
+    write_table(enrich.orders_with_customers(_clean_orders(spark, data_dir), customers), f"{folder}/orders_with_customers")
+    with_customers = spark.read.parquet(f"{folder}/orders_with_customers")
+    joined = enrich.attach_products(with_customers, _products(spark, data_dir)).select(*enrich.ENRICHED_COLUMNS)
+    write_table(joined, f"{folder}/enriched_orders")
+    stored = spark.read.parquet(f"{folder}/enriched_orders")
+    write_csv_report(quality.unmatched_report(with_customers, stored), f"{folder}/unmatched_report")
+    return stored
 
 
 def unmatched_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders without a customer and without a catalog product."""
-    orders, customers = _clean_orders(spark, data_dir), _clean_customers(spark, data_dir)
-    with_customers = enrich.orders_with_customers(orders, customers)
+    orders, customers = _parsed_orders(spark, data_dir), _stored_customers(spark, data_dir)
+    with_customers = _stored_table(spark, "orders_with_customers", enrich.orders_with_customers(orders, customers))
     return quality.unmatched_report(with_customers, enrich.attach_products(with_customers, _products(spark, data_dir)))
 
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completed revenue per month, written as the monthly_revenue report."""
-    return _stored_report(spark, "monthly_revenue", reports.monthly_revenue(_enriched(spark, data_dir)))
+    return _stored_report(spark, "monthly_revenue", reports.monthly_revenue(_with_products(spark, data_dir)))
 
 
 def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -396,7 +439,7 @@ def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completed revenue per category, written as the category_performance report."""
-    return _stored_report(spark, "category_performance", reports.category_performance(_enriched(spark, data_dir)))
+    return _stored_report(spark, "category_performance", reports.category_performance(_with_products(spark, data_dir)))
 
 
 def regional_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -416,33 +459,35 @@ def monthly_revenue_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completed revenue per month and category."""
-    return reports.monthly_revenue_by(_enriched(spark, data_dir), "category")
+    return reports.monthly_revenue_by(_with_products(spark, data_dir), "category")
 
 
 def approx_amount_quantiles_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quartiles of completed amounts per category."""
-    done = reports.completed(_enriched(spark, data_dir)).where(F.col("amount").isNotNull())
+    done = reports.completed(_with_products(spark, data_dir)).where(F.col("amount").isNotNull())
     return approx_group_quantiles(done, "category", "amount", [0.25, 0.5, 0.75], ["p25", "p50", "p75"], count_col="amounts")
 
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline totals for the dashboard."""
-    orders, customers = _clean_orders(spark, data_dir), _clean_customers(spark, data_dir)
-    revenue = reports.monthly_revenue(enrich.enriched_orders(orders, customers, _products(spark, data_dir)))
-    return reports.kpi_summary(orders, customers, revenue)
+    orders = cleaning.drop_keyless(_raw_orders(spark, data_dir))
+    customers = _raw_customers(spark, data_dir).select("customer_id").distinct()
+    return reports.kpi_summary(orders, customers, reports.monthly_revenue(_with_products(spark, data_dir)))
 
 
 # ---------------------------------------------------------------- whole batch and serving
 
 
-def _batch(spark: SparkSession, data_dir: str) -> batch.BatchRun:
+def _batch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> batch.BatchRun:
     raw_orders, raw_customers, products = batch.read_inputs(spark, data_dir)
-    return batch.run_all_reports(spark, raw_orders, raw_customers, products, run_folder(spark, "run_all_reports"))
+    folder = out_dir or run_folder(spark, "run_all_reports")
+    return batch.run_all_reports(spark, raw_orders, raw_customers, products, folder)
 
 
-def run_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole batch; returns the manifest of outputs and their row counts."""
-    return _batch(spark, data_dir).manifest
+def run_all_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the whole batch; returns the manifest of outputs and their row counts. A run into the
+    same ``out_dir`` replaces the outputs of the run before it."""
+    return _batch(spark, data_dir, out_dir).manifest
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -450,9 +495,12 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return _batch(spark, data_dir).summary
 
 
-def report_catalog(spark: SparkSession, data_dir: str, name: str = "monthly_revenue") -> DataFrame:
-    """Run the whole batch and serve one stored report by name."""
-    return load_report(spark, _batch(spark, data_dir).folder, name)
+def report_catalog(
+    spark: SparkSession, data_dir: str, name: str = "monthly_revenue", reports_dir: str | None = None
+) -> DataFrame:
+    """One stored report by name, from the batch outputs in ``reports_dir``; without it the batch
+    runs first."""
+    return load_report(spark, reports_dir or _batch(spark, data_dir).folder, name)
 
 
 def report_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -476,7 +524,7 @@ def _top(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_month_range(spark: SparkSession, data_dir: str, start: str | None = views.DEFAULT_RANGE_START, end: str | None = views.DEFAULT_RANGE_END) -> DataFrame:
     """Monthly revenue between two months, either bound optional."""
-    return views.revenue_month_range(reports.monthly_revenue(_enriched(spark, data_dir)), start, end)
+    return views.revenue_month_range(reports.monthly_revenue(_with_products(spark, data_dir)), start, end)
 
 
 def customer_search(spark: SparkSession, data_dir: str, q: str = views.DEFAULT_SEARCH) -> DataFrame:
@@ -491,7 +539,7 @@ def customer_rank(spark: SparkSession, data_dir: str, q: str = "") -> DataFrame:
 
 def category_order_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's share of completed orders."""
-    return views.category_order_share(reports.category_performance(_enriched(spark, data_dir)))
+    return views.category_order_share(reports.category_performance(_with_products(spark, data_dir)))
 
 
 def top_customers_display(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -501,7 +549,7 @@ def top_customers_display(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_display(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category performance as the dashboard shows it."""
-    return views.category_display(reports.category_performance(_enriched(spark, data_dir)))
+    return views.category_display(reports.category_performance(_with_products(spark, data_dir)))
 
 
 def region_display(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,28 +1,13 @@
-"""Join helpers: exact left joins that keep null keys from piling onto one task, and
-broadcasts guarded by a row-count bound."""
+"""Exact left joins that keep null keys from piling onto one task."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows of a dimension table that may be broadcast without further thought: a catalog of
-# this many rows stays well under the executors' broadcast budget.
-DEFAULT_BROADCAST_ROWS = 200_000
-
 _SPREAD_PREFIX = "\u0000unmatched:"
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows, else leave the join
-    strategy to the planner (a shuffle join, re-planned adaptively at run time).
-
-    The check reads at most ``max_rows + 1`` rows."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def left_join_exact(
     left: DataFrame,
     right: DataFrame,

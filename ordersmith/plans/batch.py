@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersmith.plans import quality, reports
-from ordersmith.plans.cleaning import clean_customers, clean_orders
+from ordersmith.plans.cleaning import clean_customers, parsed_orders, with_imputed_amounts
 from ordersmith.plans.enrich import enriched_orders, orders_with_customers
 from ordersmith.sources.catalog import REPORT_SCHEMAS, load_report, report_path
 from ordersmith.sources.raw import (
@@ -71,7 +71,8 @@ def run_all_reports(
     """Run the batch into ``out_dir``, replacing earlier outputs there."""
     out = out_dir.rstrip("/")
     write_table(clean_customers(raw_customers), f"{out}/customers_clean")
-    write_table(clean_orders(raw_orders), f"{out}/orders_clean")
+    write_table(parsed_orders(raw_orders), f"{out}/parsed_orders")
+    write_table(with_imputed_amounts(spark.read.parquet(f"{out}/parsed_orders")), f"{out}/orders_clean")
     customers = spark.read.parquet(f"{out}/customers_clean")
     orders = spark.read.parquet(f"{out}/orders_clean")
 

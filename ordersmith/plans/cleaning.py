@@ -140,11 +140,16 @@ def impute_order_amounts(raw_orders: DataFrame) -> DataFrame:
     return filled.select("order_id", "product", "parsed_amount", "amount", "imputed")
 
 
+def with_imputed_amounts(parsed: DataFrame) -> DataFrame:
+    """Parsed orders with each missing amount filled by its product's median. The rows are read
+    several times, so store them first if parsing is costly."""
+    return impute_group_median(parsed, "product", "amount").select(*CLEAN_ORDER_COLUMNS)
+
+
 def clean_orders(raw_orders: DataFrame) -> DataFrame:
     """Clean order rows: keyless rows dropped, amounts parsed and imputed by product
     median, dates parsed, status normalized, month added. Repeats are kept."""
-    filled = impute_group_median(parsed_orders(raw_orders), "product", "amount")
-    return filled.select(*CLEAN_ORDER_COLUMNS)
+    return with_imputed_amounts(parsed_orders(raw_orders))
 
 
 def clean_orders_without_imputation(raw_orders: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from ordersmith.operators import broadcast_if_small, left_join_exact
+from ordersmith.operators import left_join_exact
 from ordersmith.plans.cleaning import CLEAN_CUSTOMER_COLUMNS, CLEAN_ORDER_COLUMNS
 
 CUSTOMER_ATTRIBUTES = [c for c in CLEAN_CUSTOMER_COLUMNS if c != "customer_id"]
@@ -19,14 +19,12 @@ def orders_with_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return joined.select(*CLEAN_ORDER_COLUMNS, *CUSTOMER_ATTRIBUTES)
 
 
-def attach_products(orders: DataFrame, products: DataFrame, broadcast_rows: int | None = None) -> DataFrame:
+def attach_products(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Orders left-joined to catalog rows whose ``product_name`` equals ``product`` exactly.
 
-    A name listed twice in the catalog gives two rows. The catalog is broadcast when its
-    row count is within the bound, else joined by shuffle."""
-    catalog = products.select(*PRODUCT_COLUMNS)
-    catalog = broadcast_if_small(catalog) if broadcast_rows is None else broadcast_if_small(catalog, broadcast_rows)
-    joined = left_join_exact(orders, catalog, "product", "product_name")
+    A name listed twice in the catalog gives two rows. Spark broadcasts the catalog if its
+    size allows."""
+    joined = left_join_exact(orders, products.select(*PRODUCT_COLUMNS), "product", "product_name")
     return joined.select(*orders.columns, *PRODUCT_COLUMNS)
 
 

@@ -15,7 +15,7 @@ from pathlib import Path
 from ordersmith.functions.amounts import PLAIN_NUMBER
 from ordersmith.functions.dates import FORMAT_SHAPES, ORDER_DATE_FORMATS, SIGNUP_DATE_FORMATS
 from ordersmith.functions.email import EMAIL_SHAPE
-from ordersmith.functions.money import EM_DASH, EXACT_LIMIT, MICROS
+from ordersmith.functions.money import EM_DASH, EXACT_LIMIT, EXACT_TYPE
 from ordersmith.functions.status import DEFAULT_STATUS, STATUS_SPELLINGS
 from ordersmith.functions.text import NULL_TOKENS, WHITESPACE
 
@@ -67,9 +67,9 @@ def _status(c: str) -> str:
 
 
 def _money_sum(c: str) -> str:
-    exact = f"coalesce(sum(CASE WHEN abs({c}) < {EXACT_LIMIT:.0f} THEN CAST(round_even({c} * {MICROS}, 0) AS BIGINT) END), 0)"
+    exact = f"coalesce(CAST(sum(CASE WHEN abs({c}) < {EXACT_LIMIT:.0f} THEN CAST({c} AS {EXACT_TYPE}) END) AS DOUBLE), 0.0)"
     large = f"coalesce(sum(CASE WHEN abs({c}) >= {EXACT_LIMIT:.0f} THEN {c} END), 0.0)"
-    return f"(CAST({exact} AS DOUBLE) / {MICROS}.0 + {large})"
+    return f"({exact} + {large})"
 
 
 def _money_text(c: str, places: int) -> str:

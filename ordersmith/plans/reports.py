@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordersmith.functions import money_mean, money_sum, round2
+from ordersmith.functions import money_mean, money_sum, normalize_status, round2
+from ordersmith.operators import exact_group_median, left_join_exact
 
 COMPLETED = "completed"
 DEFAULT_TOP_K = 10
@@ -169,8 +170,6 @@ def monthly_revenue_by(enriched: DataFrame, dimension: str) -> DataFrame:
 def product_performance(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Per catalog row: completed orders with an id whose product equals its name, their
     revenue and median amount; products never ordered get zeros and a null median."""
-    from ordersmith.operators import exact_group_median
-
     done = completed(orders).where(F.col("order_id").isNotNull() & F.col("product").isNotNull())
     sums = done.groupBy("product").agg(
         F.count(F.lit(1)).alias("num_orders"), money_sum("amount").alias("total_revenue")
@@ -374,10 +373,10 @@ def orphan_orders(orders: DataFrame, customers: DataFrame, products: DataFrame)
     """Clean orders matching no clean customer or no catalog product (null never matches)."""
     known_customers = customers.select("customer_id", F.lit(True).alias("__has_customer"))
     known_products = products.select(F.col("product_name").alias("product"), F.lit(True).alias("__has_product")).distinct()
+    ids = orders.select("order_id", "customer_id", "product")
+    with_customer = left_join_exact(ids, known_customers, "customer_id", "customer_id")
     flagged = (
-        orders.select("order_id", "customer_id", "product")
-        .join(known_customers, "customer_id", "left")
-        .join(known_products, "product", "left")
+        left_join_exact(with_customer, known_products.withColumnRenamed("product", "__name"), "product", "__name")
         .select(
             "order_id",
             "customer_id",
@@ -387,3 +386,50 @@ def orphan_orders(orders: DataFrame, customers: DataFrame, products: DataFrame)
         )
     )
     return flagged.where(F.col("no_customer") | F.col("no_product"))
+
+
+def order_latest_status(raw_orders: DataFrame) -> DataFrame:
+    """One row per order id: the normalized status of the row received last, and when that was.
+
+    Of rows received at the same time the alphabetically first status counts. Rows are
+    reduced before they are shuffled, so an order sent very often burdens no task."""
+    newest_first = F.struct(-F.unix_micros(F.col("received_at").cast("timestamp")), normalize_status("status").alias("status"))
+    return (
+        raw_orders.where(F.col("order_id").isNotNull())
+        .groupBy("order_id")
+        .agg(F.min(newest_first)["status"].alias("status"), F.max("received_at").cast("timestamp").alias("received_at"))
+    )
+
+
+def active_customer_months(orders: DataFrame) -> DataFrame:
+    """Each customer id with each month in which it has a completed order."""
+    dated = completed(orders).where(F.col("customer_id").isNotNull() & F.col("order_year_month").isNotNull())
+    return dated.select("customer_id", "order_year_month").distinct()
+
+
+def monthly_active_customers(orders: DataFrame) -> DataFrame:
+    """Distinct customers with a completed order per month."""
+    return active_customer_months(orders).groupBy("order_year_month").agg(F.count(F.lit(1)).alias("active_customers"))
+
+
+def customer_retention(orders: DataFrame) -> DataFrame:
+    """For customers who first bought in each month: how many bought in that and in each later
+    month, and their share of the cohort."""
+    active = active_customer_months(orders)
+    first = active.groupBy("customer_id").agg(F.min("order_year_month").alias("cohort_month"))
+    counts = (
+        active.join(first, "customer_id")
+        .groupBy("cohort_month", "order_year_month")
+        .agg(F.count(F.lit(1)).alias("active_customers"))
+    )
+    sizes = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    month = lambda c: F.to_date(F.concat(c, F.lit("-01")))
+    since = F.months_between(month(F.col("order_year_month")), month(F.col("cohort_month"))).cast("int")
+    return counts.join(sizes, "cohort_month").select(
+        "cohort_month",
+        "order_year_month",
+        since.alias("months_since"),
+        "cohort_size",
+        "active_customers",
+        (F.col("active_customers") / F.col("cohort_size")).alias("retained_share"),
+    )

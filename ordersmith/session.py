@@ -41,10 +41,12 @@ def build_session(
 def work_root(spark: SparkSession) -> str:
     """The shared folder for outputs and checkpoints: the cluster's ``spark.checkpoint.dir``.
 
-    When the session names none, the warehouse folder is used and registered as the
-    checkpoint folder, so lineage cuts and outputs still land on the cluster's storage."""
+    A local session that names none uses its warehouse folder. On a cluster that is an error:
+    the default folders there lie on each machine's own disk."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

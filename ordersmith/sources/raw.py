@@ -47,6 +47,10 @@ PRODUCT_SCHEMA = StructType(
 )
 
 
+#: Scan partitions of a small table: a few gigabytes at Spark's usual partition size.
+SMALL_PARTITIONS = 32
+
+
 class MissingColumnError(ValueError):
     """A required column is absent from an input table."""
 
@@ -61,22 +65,23 @@ def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
 
 
 def spread_over_cores(df: DataFrame) -> DataFrame:
-    """Spread a table that arrives in fewer partitions than the cluster has cores (such as
-    one large file with a single row group) over all cores before per-row parsing.
+    """Spread a small table that arrives in fewer partitions than the cluster has cores (such
+    as one file with a single row group) over the cores before per-row parsing.
 
-    A table read from many files already has at least that many partitions and is left
-    as it is, so large inputs pay no extra shuffle. The round-robin spread keeps column
+    A table of more than ``SMALL_PARTITIONS`` scan partitions is left as it is, so large inputs
+    pay no extra shuffle, whatever the size of the cluster. The round-robin spread keeps column
     pruning (only the columns a query uses are read), and Spark sorts rows locally before
     dealing them out, so a retried task sends every row to the same place again."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+    if df.rdd.getNumPartitions() < min(cores, SMALL_PARTITIONS):
+        return df.repartition(min(cores, 4 * SMALL_PARTITIONS))
     return df
 
 
-def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def read_table(spark: SparkSession, path: str, fmt: str = "parquet", line_breaks: bool = False) -> DataFrame:
     """Read a table as stored. CSV is read with a header, every column as text, an empty
-    field as null, and no white space trimmed."""
+    field as null, and no white space trimmed. Large CSV files are read in parallel pieces;
+    set ``line_breaks`` for files with line breaks inside fields, which are read whole."""
     if fmt == "parquet":
         return spark.read.parquet(path)
     if fmt == "csv":
@@ -84,7 +89,7 @@ def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
             spark.read.option("header", True)
             .option("inferSchema", False)
             .option("escape", '"')
-            .option("multiLine", True)
+            .option("multiLine", line_breaks)
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
             .csv(path)
@@ -121,14 +126,18 @@ def bind_columns(
     return df.select(*cols)
 
 
-def read_raw_orders(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """The raw order feed with its declared schema and null tokens as null."""
-    return bind_columns(spread_over_cores(read_table(spark, path, fmt)), ORDER_SCHEMA, "raw_orders")
+def read_raw_orders(
+    spark: SparkSession, path: str, fmt: str = "parquet", tokens: tuple[str, ...] = NULL_TOKENS
+) -> DataFrame:
+    """The raw order feed with its declared schema and text equal to one of ``tokens`` as null."""
+    return bind_columns(spread_over_cores(read_table(spark, path, fmt)), ORDER_SCHEMA, "raw_orders", tokens)
 
 
-def read_raw_customers(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """The raw customer register with its declared schema and null tokens as null."""
-    return bind_columns(spread_over_cores(read_table(spark, path, fmt)), CUSTOMER_SCHEMA, "raw_customers")
+def read_raw_customers(
+    spark: SparkSession, path: str, fmt: str = "parquet", tokens: tuple[str, ...] = NULL_TOKENS
+) -> DataFrame:
+    """The raw customer register with its declared schema and text equal to one of ``tokens`` as null."""
+    return bind_columns(spread_over_cores(read_table(spark, path, fmt)), CUSTOMER_SCHEMA, "raw_customers", tokens)
 
 
 def read_checked(
@@ -138,10 +147,10 @@ def read_checked(
 
     A missing path fails in the reader with an error naming the path; emptiness is checked
     with ``isEmpty``, which stops at the first row."""
-    df = bind_columns(spread_over_cores(read_table(spark, path, fmt)), schema, table)
-    if df.isEmpty():
+    stored = read_table(spark, path, fmt)
+    if stored.isEmpty():
         raise EmptyInputError(f"{table}: input has no data rows: {path}")
-    return df
+    return bind_columns(spread_over_cores(stored), schema, table)
 
 
 def read_checked_products(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:

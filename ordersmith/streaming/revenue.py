@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordersmith.functions.money import EXACT_LIMIT, MICROS
+from ordersmith.functions.money import money_sum
 from ordersmith.plans.cleaning import clean_orders_without_imputation
 from ordersmith.streaming.changelog import epoch_writer, latest_rows, run_available
 
@@ -35,12 +35,6 @@ def run_revenue_state(spark: SparkSession, raw_stream: DataFrame, out_dir: str)
     )
 
 
-def _weighted_money_sum(value, weight):
-    exact = F.when(F.abs(value) < F.lit(EXACT_LIMIT), F.rint(value * F.lit(MICROS)).cast("long") * weight)
-    large = F.when(F.abs(value) >= F.lit(EXACT_LIMIT), value * weight)
-    return F.coalesce(F.sum(exact), F.lit(0)).cast("double") / F.lit(float(MICROS)) + F.coalesce(F.sum(large), F.lit(0.0))
-
-
 def monthly_revenue_from_counts(counts: DataFrame, products: DataFrame) -> DataFrame:
     """Monthly completed revenue from running counts: each completed dated order counts
     once per catalog row listing its product (once when none does), with a missing
@@ -65,7 +59,7 @@ def monthly_revenue_from_counts(counts: DataFrame, products: DataFrame) -> DataF
     )
     return (
         valued.groupBy("order_year_month")
-        .agg(_weighted_money_sum(F.col("value"), F.col("weight")).alias("total_revenue"))
+        .agg(money_sum(F.col("value") * F.col("weight")).alias("total_revenue"))
         .orderBy("order_year_month")
     )
 

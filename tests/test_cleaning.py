@@ -10,27 +10,27 @@ def by_id(df, key="customer_id"):
     return {r[key]: r.asDict() for r in df.collect()}
 
 
-def test_customer_cleaning_keeps_latest_and_flags_emails(spark):
-    # Invented customer rows, made up for this test.
+def test_customer_row_is_kept_whole_and_its_fields_are_cleaned(spark):
+    # Made-up register: one id re-registered in another region with a worse address.
     raw = raw_customers(
         spark,
         [
-            ("C1", "  John Doe ", "john@example.com", "North", "2023-01-01"),
-            ("C1", "John Doe", "john@example.com", "North", "2023-06-01"),
-            ("C2", "\tJane\xa0", "janeexample.com", " ", "2023-02-01"),
-            ("C3", "Bob", None, None, "2023-03-01"),
+            ("K-77", "Oda Vik", "oda@shop.test", "East", "2021/11/30"),
+            ("K-77", "\u2003Oda  Vik\t", " ODA@shop ", " west", "Dec 1, 2021"),
+            ("k-77", None, "x@y.z", "N/A", "31/12/2020"),
         ],
     )
     out = by_id(cleaning.clean_customers(raw))
-    assert len(out) == 3
-    assert out["C1"]["signup_date"] == dt.date(2023, 6, 1)
-    assert out["C1"]["name"] == "John Doe"
-    assert out["C2"]["name"] == "Jane"
-    assert out["C2"]["region"] == "Unknown"
-    assert out["C3"]["region"] == "Unknown"
-    assert out["C2"]["is_valid_email"] is False
-    assert out["C3"]["is_valid_email"] is False
-    assert out["C1"]["is_valid_email"] is True
+    assert out == {
+        "K-77": {
+            "customer_id": "K-77", "name": "Oda  Vik", "email": "oda@shop", "region": "west",
+            "signup_date": dt.date(2021, 12, 1), "is_valid_email": False,
+        },
+        "k-77": {
+            "customer_id": "k-77", "name": None, "email": "x@y.z", "region": "Unknown",
+            "signup_date": dt.date(2020, 12, 31), "is_valid_email": True,
+        },
+    }
 
 
 def test_customer_dedup_compares_time_of_day_and_nulls_lose(spark):

@@ -122,23 +122,21 @@ def test_status_spellings(spark, text, expected):
 
 
 @pytest.mark.parametrize(
-    "email,valid",
+    "rule,email,valid",
     [
-        ("john@example.com", True),
-        ("john.doe@mail.example.org", True),
-        ("  Ana.Lee@Example.COM ", True),
-        ("a b@c.d", True),
-        ("johnexample.com", False),
-        ("john@example", False),
-        ("john@@example.com", False),
-        ("@example.com", False),
-        ("john@.com", False),
-        ("", False),
-        (None, False),
+        ("a dot with text on both sides after the at sign", "q@r.s", True),
+        ("text before the dot is missing", "q@.s", False),
+        ("text after the dot is missing", "q@r.", False),
+        ("one dot with text around it is enough", "q@r..s", True),
+        ("a second at sign", "q@r@s.t", False),
+        ("a dot before the at sign doesn't count", "q.r@s", False),
+        ("nothing before the at sign", "\t@r.s", False),
+        ("inner spaces and accents are allowed", "q ü@ré s.t", True),
+        ("null", None, False),
     ],
 )
-def test_email_validity(spark, email, valid):
-    assert one(spark, email, is_valid_email) is valid
+def test_email_validity(spark, rule, email, valid):
+    assert one(spark, email, is_valid_email) is valid, rule
 
 
 def test_email_normalization(spark):
