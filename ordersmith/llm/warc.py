@@ -5,9 +5,9 @@ A large record is split into segments, which reading puts together again: contin
 are grouped by the record they continue, ordered by segment number, checked against the total
 length, and freed of their chunked transfer framing.
 
-Spark's text format does the file work. Record marks separate the rows, so archives are read in
-parallel pieces and one record at a time, however large a file is. The writer frames
-content in chunks that never hold a whole record mark.
+Spark's text format does the file work. Record marks separate the rows, so archives are read one
+record at a time, however large a file is; uncompressed ones also in parallel pieces. The writer makes
+one gzipped file per partition and frames content in chunks that never hold a whole record mark.
 """
 
 from __future__ import annotations
@@ -76,7 +76,7 @@ def records_of(page_id: object, url: str | None, html: str | None, digest: str,
 
 
 def write_archive(pages: DataFrame, path: str, min_bytes: int = 0) -> None:
-    """Write ``pages`` (``page_id``, ``url``, ``html``) as uncompressed WARC files in ``path``.
+    """Write ``pages`` (``page_id``, ``url``, ``html``) as gzipped WARC files in ``path``.
 
     Of pages with equal content of at least ``min_bytes`` bytes, the one with the smallest
     ``page_id`` is a response and the others revisit it. A null page is an empty one. Only
@@ -93,7 +93,7 @@ def write_archive(pages: DataFrame, path: str, min_bytes: int = 0) -> None:
     )
     rows = pages.join(revisits, ["page_id", "digest"], "left")
     rows = rows.select(F.explode(records("page_id", "url", "html", "digest", "size", "first")))
-    rows.write.option("lineSep", "\r\n\r\n").text(path)
+    rows.write.option("lineSep", "\r\n\r\n").option("compression", "gzip").text(path)
 
 
 def parsed_record(value: bytes) -> dict:
