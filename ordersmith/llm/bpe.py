@@ -26,7 +26,7 @@ from tokenizers import Tokenizer
 from ordersmith.llm.common import send_library
 
 #: Words remembered by one worker; beyond that it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 100_000
 #: White space as the vocabulary's word pattern means it.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 HIGH = regex.compile(r"[^\x00-\u02ff]")
@@ -154,6 +154,22 @@ def encoded(text: Column, vocabulary: str) -> Column:
     return encode(text)
 
 
+def round_trip(text: Column, vocabulary: str) -> Column:
+    """Struct of the token ``ids`` of the whole text and the ``decoded`` text that they stand for.
+
+    One worker does both, so that a task holds the vocabulary once. A null text counts as empty."""
+    definition = _share(vocabulary)
+
+    @F.pandas_udf("ids array<int>, decoded string")
+    def there_and_back(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder = _encoder(definition)
+        for texts in batches:
+            ids = [np.array(encoder.encode(t), dtype=np.int32) for t in texts]
+            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "decoded": [encoder.decode(i.tolist()) for i in ids]})
+
+    return there_and_back(text)
+
+
 def decoded(ids: Column, vocabulary: str) -> Column:
     """The text that token ids stand for; null ids decode to an empty text."""
     definition = _share(vocabulary)

@@ -80,14 +80,14 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count of every document, with digests of its token ids and of the text decoded
     from them."""
-    vocabulary = vocabulary_path()
-    docs = table(spark, data_dir, "documents").select("doc_id", bpe.encoded(F.col("text"), vocabulary).alias("ids"))
+    coded = bpe.round_trip(F.col("text"), vocabulary_path()).alias("coded")
+    docs = table(spark, data_dir, "documents").select("doc_id", coded).select("doc_id", "coded.*")
     digest = lambda text: F.sha2(text.cast("binary"), 256)
     return docs.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         digest(F.array_join(F.col("ids").cast("array<string>"), " ")).alias("ids_sha256"),
-        digest(bpe.decoded(F.col("ids"), vocabulary)).alias("decoded_sha256"),
+        digest(F.col("decoded")).alias("decoded_sha256"),
     )
 
 
