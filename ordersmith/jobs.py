@@ -21,7 +21,8 @@ from ordersmith.functions import (
     is_valid_email,
 )
 from ordersmith.functions.dates import guess_order_date
-from ordersmith.operators import approx_group_quantiles
+from ordersmith.functions.text import NULL_TOKENS
+from ordersmith.operators import approx_group_quantiles, impute_group_median
 from ordersmith.plans import batch, cleaning, enrich, quality, reports, views
 from ordersmith.plans.cleaning import clean_name, clean_region
 from ordersmith.session import run_folder
@@ -274,6 +275,27 @@ def unparseable_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored_table(spark, "rejects", rejects)
 
 
+def null_token_choice(
+    spark: SparkSession, data_dir: str, tokens: dict[str, raw_sources.TokenChoice] | None = None
+) -> DataFrame:
+    """Cells of the raw tables that hold a null token, and whether ``tokens``, by table, read them
+    as null. By default all do, but for the region ``NA``, which can be a real one."""
+    schemas = {"raw_orders": raw_sources.ORDER_SCHEMA, "raw_customers": raw_sources.CUSTOMER_SCHEMA, "products": raw_sources.PRODUCT_SCHEMA}
+    as_stored = {
+        name: raw_sources.bind_columns(raw_sources.read_table(spark, raw_sources.table_path(data_dir, name)), schema, name, tokens=())
+        for name, schema in schemas.items()
+    }
+    if tokens is None:
+        tokens = {"raw_customers": {"region": tuple(t for t in NULL_TOKENS if t != "NA")}}
+    return quality.null_token_cells(as_stored, tokens)
+
+
+def order_key_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer ids and product names on orders that match nothing only because of case or outer
+    white space, with the entry meant."""
+    return quality.order_key_repairs(_parsed_orders(spark, data_dir), _raw_customers(spark, data_dir), _products(spark, data_dir))
+
+
 def duplicate_customer_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer ids registered more than once."""
     return reports.duplicate_customer_rows(_raw_customers(spark, data_dir))
@@ -322,6 +344,14 @@ def order_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.order_latest_status(_raw_orders(spark, data_dir))
 
 
+def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed revenue per month as delivered, beside the revenue with every order counted
+    once at its latest version."""
+    parsed = _stored_table(spark, "order_versions", cleaning.parsed_orders(_raw_orders(spark, data_dir), ["received_at"]))
+    priced = impute_group_median(parsed, "product", "amount", parsed_col="parsed_amount")
+    return reports.revenue_restatement(_stored_table(spark, "priced_order_versions", priced))
+
+
 def monthly_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers with at least one completed order per month."""
     return reports.monthly_active_customers(_parsed_orders(spark, data_dir))

@@ -12,19 +12,21 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ordersmith.plans import quality, reports
 from ordersmith.plans.cleaning import clean_customers, parsed_orders, with_imputed_amounts
-from ordersmith.plans.enrich import enriched_orders, orders_with_customers
+from ordersmith.plans.enrich import attach_products, enriched_orders, orders_with_customers
 from ordersmith.sources.catalog import REPORT_SCHEMAS, load_report, report_path
 from ordersmith.sources.raw import (
     CUSTOMER_SCHEMA,
     ORDER_SCHEMA,
+    EmptyInputError,
     read_checked,
     read_checked_products,
     table_path,
 )
-from ordersmith.sources.sinks import write_csv_report, write_table
+from ordersmith.sources.sinks import read_csv_report, write_csv_report, write_table
 
 CLEAN_OUTPUTS = ["customers_clean", "orders_clean"]
 REPORT_OUTPUTS = ["monthly_revenue", "top_customers", "category_performance", "regional_analysis"]
@@ -121,4 +123,50 @@ def run_all_reports(
     )
 
 
-__all__ = ["BatchRun", "OUTPUTS", "REPORT_SCHEMAS", "build_reports", "read_inputs", "run_all_reports"]
+CLEAN_SCHEMAS = {
+    "customers_clean": "customer_id string, name string, email string, region string, signup_date date, is_valid_email boolean",
+    "orders_clean": "order_id string, customer_id string, product string, amount double, order_date date, status string, order_year_month string",
+}
+#: What names a row of each report, and its revenue.
+REPORT_ITEMS = {
+    "monthly_revenue": ("order_year_month", "total_revenue"),
+    "top_customers": ("customer_id", "total_spend"),
+    "category_performance": ("category", "total_revenue"),
+    "regional_analysis": ("region", "total_revenue"),
+}
+
+
+def read_clean_csv(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A clean table stored as CSV text, with its declared types. Date text that is no date is
+    null; a missing table or one without rows is an error."""
+    path = f"{folder.rstrip('/')}/{name}"
+    rows = read_csv_report(spark, path, StructType.fromDDL(CLEAN_SCHEMAS[name]), name)
+    if rows.isEmpty():
+        raise EmptyInputError(f"{name}: input has no data rows: {path}")
+    return rows
+
+
+def rerun_analysis(spark: SparkSession, clean_dir: str, products: DataFrame, out_dir: str, null_safe: bool = True) -> DataFrame:
+    """The analysis alone, over clean tables stored as CSV text in ``clean_dir``: writes the four
+    reports and the counts of unmatched orders to ``out_dir``, replacing earlier ones.
+
+    Returns ``report``, ``item``, ``revenue`` and ``num_orders`` of every report row. With
+    ``null_safe`` orders without a customer id belong to the customer without one."""
+    out = out_dir.rstrip("/")
+    orders, customers = (read_clean_csv(spark, clean_dir, name) for name in ("orders_clean", "customers_clean"))
+    write_table(orders_with_customers(orders, customers, null_safe), f"{out}/orders_with_customers")
+    with_customers = spark.read.parquet(f"{out}/orders_with_customers")
+    write_table(attach_products(with_customers, products), f"{out}/enriched_orders")
+    enriched = spark.read.parquet(f"{out}/enriched_orders")
+    write_csv_report(quality.unmatched_report(with_customers, enriched), f"{out}/unmatched_report")
+    result = None
+    for name, df in build_reports(enriched, dated_orders=with_customers).items():
+        write_csv_report(df, report_path(out, name))
+        stored, (item, revenue) = load_report(spark, out, name), REPORT_ITEMS[name]
+        num_orders = F.col("num_orders") if "num_orders" in stored.columns else F.lit(None).cast("long")
+        rows = stored.select(F.lit(name).alias("report"), F.col(item).alias("item"), F.col(revenue).alias("revenue"), num_orders.alias("num_orders"))
+        result = rows if result is None else result.unionByName(rows)
+    return result
+
+
+__all__ = ["BatchRun", "OUTPUTS", "REPORT_SCHEMAS", "build_reports", "read_inputs", "rerun_analysis", "run_all_reports"]

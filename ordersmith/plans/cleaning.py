@@ -6,6 +6,8 @@ null) and return lazy DataFrames.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +18,6 @@ from ordersmith.functions import (
     parse_amount,
     parse_order_date,
     parse_signup_ts,
-    strip,
     strip_to_null,
     year_month,
 )
@@ -52,14 +53,14 @@ def clean_region(c: Column | str) -> Column:
 def latest_customer_rows(raw: DataFrame) -> DataFrame:
     """Per customer id, the whole raw row whose sign-up parses to the latest time.
 
-    Null times lose. Ties go to the smallest stripped name, lower-cased stripped email and
-    stripped region, then the raw name, email, region and sign-up text, then the earliest
+    Null times lose. Ties go to the smallest name, email and region as ``clean_customers``
+    cleans them, then the raw name, email, region and sign-up text, then the earliest
     ``received_at``; nulls last each time, so only identical rows stay tied."""
     order = [
         F.desc_nulls_last(parse_signup_ts("signup_date")),
-        F.asc_nulls_last(strip("name")),
+        F.asc_nulls_last(clean_name("name")),
         F.asc_nulls_last(normalize_email("email")),
-        F.asc_nulls_last(strip("region")),
+        F.asc_nulls_last(clean_region("region")),
         F.asc_nulls_last("name"),
         F.asc_nulls_last("email"),
         F.asc_nulls_last("region"),
@@ -113,8 +114,9 @@ def keyless_orders(raw_orders: DataFrame) -> DataFrame:
     return raw_orders.where(F.col("order_id").isNull() & F.col("customer_id").isNull())
 
 
-def parsed_orders(raw_orders: DataFrame) -> DataFrame:
-    """Kept rows with amount, date and status parsed; amounts not yet imputed."""
+def parsed_orders(raw_orders: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """Kept rows with amount, date and status parsed; amounts not yet imputed. The columns
+    ``carried`` are kept as they are."""
     return drop_keyless(raw_orders).select(
         "order_id",
         "customer_id",
@@ -122,9 +124,25 @@ def parsed_orders(raw_orders: DataFrame) -> DataFrame:
         parse_amount("amount").alias("amount"),
         parse_order_date("order_date").alias("order_date"),
         normalize_status("status").alias("status"),
+        *carried,
     ).withColumn("order_year_month", year_month("order_date"))
 
 
+def newest_version_first(amount: str = "amount") -> list[Column]:
+    """Order of the rows of one order id, its current version first: the latest ``received_at``,
+    then the smallest status, day, parsed ``amount``, customer and product, nulls last. Only
+    equal rows stay tied."""
+    ties = ("status", "order_date", amount, "customer_id", "product")
+    return [F.desc_nulls_last("received_at"), *map(F.asc_nulls_last, ties)]
+
+
+def current_orders(raw_orders: DataFrame) -> DataFrame:
+    """The current version of every order id, cleaned but without imputed amounts, with its
+    ``received_at``. Rows without an order id are left out."""
+    named = parsed_orders(raw_orders.where(F.col("order_id").isNotNull()), ["received_at"])
+    return keep_latest(named, "order_id", newest_version_first())
+
+
 def product_median_amounts(raw_orders: DataFrame) -> DataFrame:
     """Exact median parsed amount per product text over the kept rows (any status or date)."""
     return exact_group_median(

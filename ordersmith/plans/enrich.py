@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ordersmith.operators import left_join_exact
 from ordersmith.plans.cleaning import CLEAN_CUSTOMER_COLUMNS, CLEAN_ORDER_COLUMNS
@@ -12,10 +13,19 @@ PRODUCT_COLUMNS = ["product_id", "product_name", "category", "unit_price"]
 ENRICHED_COLUMNS = CLEAN_ORDER_COLUMNS + CUSTOMER_ATTRIBUTES + PRODUCT_COLUMNS
 
 
-def orders_with_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
+def orders_with_customers(orders: DataFrame, customers: DataFrame, null_safe: bool = False) -> DataFrame:
     """Every clean order with its clean customer's attributes, or nulls when none matches.
-    Clean customer ids are unique, so the row count is the order count."""
-    joined = left_join_exact(orders, customers.select(*CLEAN_CUSTOMER_COLUMNS), "customer_id", "customer_id")
+    Clean customer ids are unique, so the row count is the order count. With ``null_safe`` an
+    order without a customer id gets the customer without one, if there is such a row."""
+    customers = customers.select(*CLEAN_CUSTOMER_COLUMNS)
+    if null_safe:
+        named = customers.where("customer_id is not null")
+        unnamed = customers.where("customer_id is null").drop("customer_id")
+        matched = left_join_exact(orders.where("customer_id is not null"), named, "customer_id", "customer_id")
+        # The one customer without an id is attached to all orders without one; no key is shuffled.
+        joined = matched.unionByName(orders.where("customer_id is null").join(F.broadcast(unnamed.limit(1)), F.lit(True), "left"))
+    else:
+        joined = left_join_exact(orders, customers, "customer_id", "customer_id")
     return joined.select(*CLEAN_ORDER_COLUMNS, *CUSTOMER_ATTRIBUTES)
 
 

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordersmith.functions import money_mean, money_sum, normalize_status, round2
-from ordersmith.operators import exact_group_median, left_join_exact
+from ordersmith.operators import exact_group_median, keep_latest, left_join_exact
+from ordersmith.plans.cleaning import newest_version_first
 
 COMPLETED = "completed"
 DEFAULT_TOP_K = 10
@@ -401,6 +402,30 @@ def order_latest_status(raw_orders: DataFrame) -> DataFrame:
     )
 
 
+def revenue_restatement(orders: DataFrame) -> DataFrame:
+    """Completed revenue per month as delivered, and restated with every order counted once at
+    its current version.
+
+    ``orders`` are clean orders with ``parsed_amount`` and ``received_at``. Orders without an id
+    can't be told apart from one another, so all of them count."""
+
+    def by_month(rows: DataFrame, name: str) -> DataFrame:
+        dated = completed(rows).where(F.col("order_year_month").isNotNull())
+        return dated.groupBy("order_year_month").agg(
+            F.count(F.lit(1)).alias(f"{name}_orders"), money_sum("amount").alias(f"{name}_revenue")
+        )
+
+    named = F.col("order_id").isNotNull()
+    current = keep_latest(orders.where(named), "order_id", newest_version_first("parsed_amount")).unionByName(orders.where(~named))
+    return by_month(orders, "delivered").join(by_month(current, "restated"), "order_year_month", "left").select(
+        "order_year_month",
+        "delivered_orders",
+        "delivered_revenue",
+        F.coalesce("restated_orders", F.lit(0)).alias("restated_orders"),
+        F.coalesce("restated_revenue", F.lit(0.0)).alias("restated_revenue"),
+    )
+
+
 def active_customer_months(orders: DataFrame) -> DataFrame:
     """Each customer id with each month in which it has a completed order."""
     dated = completed(orders).where(F.col("customer_id").isNotNull() & F.col("order_year_month").isNotNull())

@@ -8,6 +8,8 @@ byte for byte, padding included.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampNTZType
@@ -47,6 +49,15 @@ PRODUCT_SCHEMA = StructType(
 )
 
 
+#: Texts read as null: in every column, or by column with the usual ones in all others.
+TokenChoice = tuple[str, ...] | Mapping[str, tuple[str, ...]]
+
+
+def tokens_of(column: str, tokens: TokenChoice) -> tuple[str, ...]:
+    """The texts that ``tokens`` make null in ``column``."""
+    return tokens.get(column, NULL_TOKENS) if isinstance(tokens, Mapping) else tokens
+
+
 #: Scan partitions of a small table: a few gigabytes at Spark's usual partition size.
 SMALL_PARTITIONS = 32
 
@@ -101,7 +112,7 @@ def bind_columns(
     df: DataFrame,
     schema: StructType,
     table: str,
-    tokens: tuple[str, ...] = NULL_TOKENS,
+    tokens: TokenChoice = NULL_TOKENS,
 ) -> DataFrame:
     """Select ``schema``'s columns by name, in schema order, with its types.
 
@@ -116,8 +127,8 @@ def bind_columns(
         src = df.schema[f.name].dataType
         c = F.col(f.name)
         if isinstance(src, StringType):
-            if tokens:
-                c = null_tokens_to_null(c, tokens)
+            if chosen := tokens_of(f.name, tokens):
+                c = null_tokens_to_null(c, chosen)
             if not isinstance(f.dataType, StringType):
                 c = c.try_cast(f.dataType)
         elif src != f.dataType:
@@ -127,16 +138,18 @@ def bind_columns(
 
 
 def read_raw_orders(
-    spark: SparkSession, path: str, fmt: str = "parquet", tokens: tuple[str, ...] = NULL_TOKENS
+    spark: SparkSession, path: str, fmt: str = "parquet", tokens: TokenChoice = NULL_TOKENS
 ) -> DataFrame:
-    """The raw order feed with its declared schema and text equal to one of ``tokens`` as null."""
+    """The raw order feed with its declared schema and text equal to one of ``tokens`` as null;
+    choose them by column where a token can be a real value, such as a region ``NA``."""
     return bind_columns(spread_over_cores(read_table(spark, path, fmt)), ORDER_SCHEMA, "raw_orders", tokens)
 
 
 def read_raw_customers(
-    spark: SparkSession, path: str, fmt: str = "parquet", tokens: tuple[str, ...] = NULL_TOKENS
+    spark: SparkSession, path: str, fmt: str = "parquet", tokens: TokenChoice = NULL_TOKENS
 ) -> DataFrame:
-    """The raw customer register with its declared schema and text equal to one of ``tokens`` as null."""
+    """The raw customer register with its declared schema and text equal to one of ``tokens`` as null;
+    choose them by column where a token can be a real value, such as a region ``NA``."""
     return bind_columns(spread_over_cores(read_table(spark, path, fmt)), CUSTOMER_SCHEMA, "raw_customers", tokens)
 
 

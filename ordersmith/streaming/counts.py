@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersmith.plans.cleaning import clean_orders_without_imputation
-from ordersmith.streaming.changelog import epoch_writer, latest_rows, run_available
+from ordersmith.streaming.changelog import latest_rows, run_available, upsert_writer
 
 
 def run_status_counts(spark: SparkSession, raw_stream: DataFrame, out_dir: str) -> None:
@@ -15,7 +15,7 @@ def run_status_counts(spark: SparkSession, raw_stream: DataFrame, out_dir: str)
     out = out_dir.rstrip("/")
     counts = clean_orders_without_imputation(raw_stream).groupBy("status").agg(F.count(F.lit(1)).alias("num_orders"))
     run_available(
-        counts.writeStream.outputMode("update").foreachBatch(epoch_writer(f"{out}/status_counts")),
+        counts.writeStream.outputMode("update").foreachBatch(upsert_writer(f"{out}/status_counts", ["status"])),
         f"{out}/_checkpoints/status_counts",
     )
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ordersmith.functions.money import money_sum
 from ordersmith.plans.cleaning import clean_orders_without_imputation
-from ordersmith.streaming.changelog import epoch_writer, latest_rows, run_available
+from ordersmith.streaming.changelog import latest_rows, run_available, upsert_writer
 
 STATE_KEYS = ["product", "amount", "order_year_month", "is_completed"]
 
@@ -30,7 +30,7 @@ def run_revenue_state(spark: SparkSession, raw_stream: DataFrame, out_dir: str)
         "product", "amount", "order_year_month", (F.col("status") == F.lit("completed")).alias("is_completed")
     ).agg(F.count(F.lit(1)).alias("n"))
     run_available(
-        counts.writeStream.outputMode("update").foreachBatch(epoch_writer(f"{out}/revenue_state")),
+        counts.writeStream.outputMode("update").foreachBatch(upsert_writer(f"{out}/revenue_state", STATE_KEYS)),
         f"{out}/_checkpoints/revenue_state",
     )
 

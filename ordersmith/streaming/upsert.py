@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ordersmith.functions import is_valid_email, normalize_email, parse_signup_ts
 from ordersmith.plans.cleaning import CLEAN_CUSTOMER_COLUMNS, clean_name, clean_region
-from ordersmith.streaming.changelog import latest_rows, run_available
+from ordersmith.streaming.changelog import latest_rows, run_available, upsert_writer
 
 
 def _winner_key(ts, name, email, region):
@@ -54,9 +54,10 @@ def to_clean_rows(w: DataFrame) -> DataFrame:
 def run_customer_upsert(spark: SparkSession, raw_stream: DataFrame, target: str) -> None:
     """Merge all arrived raw customer rows into the target table at ``target``."""
     out = target.rstrip("/")
+    upsert = upsert_writer(f"{out}/customers", ["customer_id"])
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        to_clean_rows(batch).write.mode("overwrite").parquet(f"{out}/customers/epoch={batch_id}")
+        upsert(to_clean_rows(batch), batch_id)
 
     run_available(winners(raw_stream).writeStream.outputMode("update").foreachBatch(merge), f"{out}/_checkpoints/upsert")
 
