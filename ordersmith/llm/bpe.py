@@ -27,6 +27,8 @@ from ordersmith.llm.common import send_library
 
 #: Words remembered by one worker; beyond that it starts afresh.
 REMEMBERED = 100_000
+#: Fragments of up to so many symbols are merged by plain scans, which cost less than a queue.
+SCANNED = 64
 #: White space as the vocabulary's word pattern means it.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 HIGH = regex.compile(r"[^\x00-\u02ff]")
@@ -96,7 +98,7 @@ class Encoder:
         return [bytes(map(VALUES.__getitem__, piece)).decode() for piece, _ in pieces]
 
     def _encode_piece(self, piece: str) -> list[int]:
-        symbols = [BYTES[b] for b in piece.encode()]
+        symbols = list(map(BYTES.__getitem__, piece.encode()))
         symbols[-1] += self.suffix
         ids, start = [], 0
         for end in range(1, len(symbols) + 1):
@@ -107,6 +109,8 @@ class Encoder:
 
     def _merge(self, symbols: list[str]) -> list[int]:
         """Merge the neighbours of the lowest rank first, the leftmost of equals, until none is left."""
+        if len(symbols) <= SCANNED:
+            return self._merge_scanned(symbols)
         after, before = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols) - 1))
         queue = [(r, i, p) for i, p in enumerate(zip(symbols, symbols[1:], strict=False)) if (r := self.ranks.get(p)) is not None]
         heapq.heapify(queue)
@@ -123,6 +127,19 @@ class Encoder:
                     heapq.heappush(queue, (r, a, (symbols[a], symbols[b])))
         return [self.ids[s] for s in symbols if s]
 
+    def _merge_scanned(self, symbols: list[str]) -> list[int]:
+        rank, never = self.ranks.get, len(self.ranks)
+        ranks = [rank(pair, never) for pair in zip(symbols, symbols[1:], strict=False)]
+        while ranks and (lowest := min(ranks)) < never:
+            i = ranks.index(lowest)
+            symbols[i] += symbols.pop(i + 1)
+            del ranks[i]
+            if i:
+                ranks[i - 1] = rank((symbols[i - 1], symbols[i]), never)
+            if i < len(ranks):
+                ranks[i] = rank((symbols[i], symbols[i + 1]), never)
+        return [self.ids[s] for s in symbols]
+
     def decode(self, ids: list[int]) -> str:
         """The tokens of ``ids`` joined by spaces, word ends and special tokens kept."""
         return " ".join(map(self.tokens.__getitem__, ids))
