@@ -2,17 +2,17 @@
 
 Two neighbouring symbols that occur side by side in no token of the vocabulary can never be
 merged across, so the text is certain to be cut there. Texts are taken apart at these forced
-boundaries, the fragments are encoded one by one and the results are joined. Results of whole
-words are remembered.
+boundaries, the fragments are merged one by one by the tokenizers library and the results are
+joined. Results of whole words are remembered.
 The vocabulary comes as the ``tokenizer.json`` of the tokenizers library, whose own rules
 for cleaning and word splitting are applied; results equal that library's.
 """
 
 from __future__ import annotations
 
-import heapq
 import json
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -26,9 +26,7 @@ from tokenizers import Tokenizer
 from ordersmith.llm.common import send_library
 
 #: Words remembered by one worker; beyond that it starts afresh.
-REMEMBERED = 100_000
-#: Fragments of up to so many symbols are merged by plain scans, which cost less than a queue.
-SCANNED = 64
+REMEMBERED = 200_000
 #: White space as the vocabulary's word pattern means it.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 HIGH = regex.compile(r"[^\x00-\u02ff]")
@@ -46,26 +44,40 @@ BYTES = _byte_letters()
 VALUES = {letter: b for b, letter in enumerate(BYTES)}
 
 
+class Remembered(dict):
+    """Results of ``find`` by word; once ``REMEMBERED`` are held it starts afresh."""
+
+    def __init__(self, find: Callable[[str], bytes]) -> None:
+        self.find = find
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        found = self[word] = self.find(word)
+        return found
+
+
 class Encoder:
     """Encodes and decodes with one vocabulary (BPE with a suffix that marks word ends)."""
 
     def __init__(self, definition: str) -> None:
         rules = json.loads(definition)
         model = rules["model"]
-        self.ids: dict[str, int] = model["vocab"]
         self.suffix: str = model.get("end_of_word_suffix") or ""
-        self.ranks = {tuple(m.split(" ") if isinstance(m, str) else m): i for i, m in enumerate(model["merges"])}
         self.library = Tokenizer.from_str(definition)
         match rules["pre_tokenizer"]:
             case {"pretokenizers": [{"type": "Split", "invert": True, "pattern": {"Regex": words}}, {"type": "ByteLevel"}]}:
-                self.split = regex.compile(words.replace(r"\s", SPACE)).findall
+                self.split = _low_pattern(words).findall
             case _:
                 raise ValueError("the vocabulary must split words by a pattern and spell them in bytes")
+        # Merges of a word's last fragment, whose end is marked, and of those before it.
+        self.last = self.library.model
+        self.inner = Tokenizer.from_str(json.dumps(rules | {"model": model | {"end_of_word_suffix": None}})).model
         self.special = {t["content"]: t["id"] for t in rules["added_tokens"]}
         self.marks = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")")
-        self.tokens = {i: t for t, i in (self.ids | self.special).items()}
-        self.touching = {pair for token in self.ids for pair in self._neighbours(token)}
-        self.pieces: dict[str, list[int]] = {}
+        self.tokens = {i: t for t, i in (model["vocab"] | self.special).items()}
+        self.touching = {pair for token in model["vocab"] for pair in self._neighbours(token)}
+        self.words = Remembered(self._encode_word)
 
     def _neighbours(self, token: str) -> Iterator[tuple[str, str]]:
         """Pairs of symbols side by side in a token, read with and without a word end."""
@@ -74,21 +86,16 @@ class Encoder:
             symbols = token[: -len(self.suffix)]
             yield from ((a, b + self.suffix) for a, b in zip(symbols[-2:-1], symbols[-1:], strict=False))
 
-    def encode(self, text: str | None) -> list[int]:
+    def encode(self, text: str | None) -> np.ndarray:
         """Token ids; special tokens written out in the text count as themselves."""
-        ids: list[int] = []
+        ids = []
         for part in self.marks.split(text or "") if self.special else [text or ""]:
             if part in self.special:
-                ids.append(self.special[part])
-                continue
-            for piece in self._split_high(part) if HIGH.search(part) else self.split(part.lower()):
-                known = self.pieces.get(piece)
-                if known is None:
-                    if len(self.pieces) >= REMEMBERED:
-                        self.pieces.clear()
-                    known = self.pieces[piece] = self._encode_piece(piece)
-                ids += known
-        return ids
+                ids.append(np.int32(self.special[part]).tobytes())
+            else:
+                words = self._split_high(part) if HIGH.search(part) else self.split(part.lower())
+                ids.append(b"".join(map(self.words.__getitem__, words)))
+        return np.frombuffer(b"".join(ids), dtype=np.int32)
 
     def _split_high(self, text: str) -> list[str]:
         """Words of a text with characters from U+0300 on, where characters may be composed and
@@ -97,52 +104,30 @@ class Encoder:
         pieces = self.library.pre_tokenizer.pre_tokenize_str(cleaned)
         return [bytes(map(VALUES.__getitem__, piece)).decode() for piece, _ in pieces]
 
-    def _encode_piece(self, piece: str) -> list[int]:
-        symbols = list(map(BYTES.__getitem__, piece.encode()))
-        symbols[-1] += self.suffix
-        ids, start = [], 0
-        for end in range(1, len(symbols) + 1):
-            if end == len(symbols) or (symbols[end - 1], symbols[end]) not in self.touching:
-                ids += self._merge(symbols[start:end])
-                start = end
-        return ids
-
-    def _merge(self, symbols: list[str]) -> list[int]:
-        """Merge the neighbours of the lowest rank first, the leftmost of equals, until none is left."""
-        if len(symbols) <= SCANNED:
-            return self._merge_scanned(symbols)
-        after, before = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols) - 1))
-        queue = [(r, i, p) for i, p in enumerate(zip(symbols, symbols[1:], strict=False)) if (r := self.ranks.get(p)) is not None]
-        heapq.heapify(queue)
-        while queue:
-            _, i, pair = heapq.heappop(queue)
-            j = after[i]
-            if symbols[i] != pair[0] or j == len(symbols) or symbols[j] != pair[1]:
-                continue  # one of the two has been merged meanwhile
-            symbols[i], symbols[j], after[i] = pair[0] + pair[1], "", after[j]
-            if after[j] < len(symbols):
-                before[after[j]] = i
-            for a, b in ((before[i], i), (i, after[i])):
-                if a >= 0 and b < len(symbols) and (r := self.ranks.get((symbols[a], symbols[b]))) is not None:
-                    heapq.heappush(queue, (r, a, (symbols[a], symbols[b])))
-        return [self.ids[s] for s in symbols if s]
-
-    def _merge_scanned(self, symbols: list[str]) -> list[int]:
-        rank, never = self.ranks.get, len(self.ranks)
-        ranks = [rank(pair, never) for pair in zip(symbols, symbols[1:], strict=False)]
-        while ranks and (lowest := min(ranks)) < never:
-            i = ranks.index(lowest)
-            symbols[i] += symbols.pop(i + 1)
-            del ranks[i]
-            if i:
-                ranks[i - 1] = rank((symbols[i - 1], symbols[i]), never)
-            if i < len(ranks):
-                ranks[i] = rank((symbols[i], symbols[i + 1]), never)
-        return [self.ids[s] for s in symbols]
-
-    def decode(self, ids: list[int]) -> str:
+    def _encode_word(self, word: str) -> bytes:
+        """Ids of a word, cut wherever two symbols touch in no token."""
+        symbols = "".join(map(BYTES.__getitem__, word.encode()))
+        ends = [*symbols[1:-1], symbols[-1] + self.suffix]
+        pairs = list(zip(symbols, ends, strict=False)) if len(symbols) > 1 else []
+        tokens, start = [], 0
+        if not self.touching.issuperset(pairs):
+            for cut in (i for i, pair in enumerate(pairs, 1) if pair not in self.touching):
+                tokens += self.inner.tokenize(symbols[start:cut])
+                start = cut
+        tokens += self.last.tokenize(symbols[start:])
+        return np.array([t.id for t in tokens], dtype=np.int32).tobytes()
+
+    def decode(self, ids: np.ndarray) -> str:
         """The tokens of ``ids`` joined by spaces, word ends and special tokens kept."""
-        return " ".join(map(self.tokens.__getitem__, ids))
+        return " ".join(map(self.tokens.__getitem__, ids.tolist()))
+
+
+def _low_pattern(words: str) -> re.Pattern:
+    """The vocabulary's word pattern for texts below U+0300, its classes written out."""
+    low = "".join(map(chr, range(0x300)))
+    for name in (r"\p{L}", r"\p{N}"):
+        words = words.replace(name, "".join(regex.findall(name, low)))
+    return re.compile(words.replace(r"\s", SPACE))
 
 
 @lru_cache(maxsize=1)
@@ -166,7 +151,7 @@ def encoded(text: Column, vocabulary: str) -> Column:
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = _encoder(definition)
         for texts in batches:
-            yield pd.Series([np.array(encoder.encode(t), dtype=np.int32) for t in texts], dtype=object)
+            yield pd.Series([encoder.encode(t) for t in texts], dtype=object)
 
     return encode(text)
 
@@ -181,8 +166,8 @@ def round_trip(text: Column, vocabulary: str) -> Column:
     def there_and_back(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = _encoder(definition)
         for texts in batches:
-            ids = [np.array(encoder.encode(t), dtype=np.int32) for t in texts]
-            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "decoded": [encoder.decode(i.tolist()) for i in ids]})
+            ids = [encoder.encode(t) for t in texts]
+            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "decoded": [encoder.decode(i) for i in ids]})
 
     return there_and_back(text)
 
@@ -195,6 +180,6 @@ def decoded(ids: Column, vocabulary: str) -> Column:
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = _encoder(definition)
         for rows in batches:
-            yield pd.Series([encoder.decode([] if r is None else r.tolist()) for r in rows], dtype=object)
+            yield pd.Series(["" if r is None else encoder.decode(r) for r in rows], dtype=object)
 
     return decode(ids)
