@@ -27,6 +27,8 @@ from ordersmith.llm.common import send_library
 
 #: Words remembered by one worker; beyond that it starts afresh.
 REMEMBERED = 200_000
+#: Rows whose results a worker holds before it hands them on; a batch of long texts has many more.
+ROWS = 500
 #: White space as the vocabulary's word pattern means it.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 HIGH = regex.compile(r"[^\x00-\u02ff]")
@@ -130,6 +132,11 @@ def _low_pattern(words: str) -> re.Pattern:
     return re.compile(words.replace(r"\s", SPACE))
 
 
+def _parts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    for rows in batches:
+        yield from (rows.iloc[start : start + ROWS] for start in range(0, len(rows), ROWS))
+
+
 @lru_cache(maxsize=1)
 def _encoder(definition: Broadcast) -> Encoder:
     return Encoder(definition.value)
@@ -150,7 +157,7 @@ def encoded(text: Column, vocabulary: str) -> Column:
     @F.pandas_udf("array<int>")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = _encoder(definition)
-        for texts in batches:
+        for texts in _parts(batches):
             yield pd.Series([encoder.encode(t) for t in texts], dtype=object)
 
     return encode(text)
@@ -165,7 +172,7 @@ def round_trip(text: Column, vocabulary: str) -> Column:
     @F.pandas_udf("ids array<int>, decoded string")
     def there_and_back(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = _encoder(definition)
-        for texts in batches:
+        for texts in _parts(batches):
             ids = [encoder.encode(t) for t in texts]
             yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "decoded": [encoder.decode(i) for i in ids]})
 
@@ -179,7 +186,7 @@ def decoded(ids: Column, vocabulary: str) -> Column:
     @F.pandas_udf("string")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = _encoder(definition)
-        for rows in batches:
+        for rows in _parts(batches):
             yield pd.Series(["" if r is None else encoder.decode(r) for r in rows], dtype=object)
 
     return decode(ids)
