@@ -117,13 +117,12 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all web pages as an archive and describe each record as read back from it."""
     path = run_folder(spark, "archive")
     warc.write_archive(table(spark, data_dir, "pages"), path)
-    number = lambda c: F.regexp_extract(c, r"([0-9-]+)$", 1).try_cast("long")
     return warc.read_archive(spark, path).select(
-        number("id").alias("page_id"),
+        "page_id",
         "payload_bytes",
         F.col("digest").alias("payload_digest"),
         F.col("kind").alias("record_type"),
-        number("refers").alias("refers_to"),
+        F.regexp_extract("refers", r"^urn:page:(-?[0-9]+):", 1).try_cast("long").alias("refers_to"),
     )
 
 

@@ -16,7 +16,7 @@ from collections.abc import Iterator
 from urllib.parse import quote
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordersmith.llm.common import send_library
@@ -26,7 +26,7 @@ CHUNK = 16_384
 SEGMENT = 65_536
 DIGITS32 = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
-RECORD = "kind string, id string, url string, digest string, refers string, origin string, number int, total long, block binary"
+RECORD = "kind string, id string, page_id long, url string, digest string, refers string, origin string, number int, total long, block binary"
 
 
 def base32_sha1(value: Column) -> Column:
@@ -55,14 +55,19 @@ def _record(kind: str, record_id: str, block: str, **fields: object) -> str:
     return f"{MARK}\r\n" + "\r\n".join(lines) + f"\r\n\r\n{block}"
 
 
-def records_of(page_id: object, url: str | None, html: str | None, digest: str, size: int, first: object) -> list[str]:
-    """The records of one page: a revisit of page ``first``, or a response in segments."""
-    name = f"urn:page:{'' if pd.isna(page_id) else int(page_id)}"
-    fields = {"Target_URI": None if url is None else quote(url, safe="/:?#[]@!$&'()*+,;=%~"), "Payload_Digest": f"sha1:{digest}"}
+def records_of(
+    page_id: object, url: str | None, html: str | None, digest: str, size: int, first: object, copy: object = 1
+) -> list[str]:
+    """The records of one page: a revisit of page ``first``, or a response in segments.
+
+    ``copy`` tells rows with the same ``page_id`` and content apart."""
+    page = None if pd.isna(page_id) else int(page_id)
+    name = f"urn:page:{'' if page is None else page}:{digest}:{copy}"
+    fields = {"Page_ID": page, "Target_URI": None if url is None else quote(url, safe="/:?#[]@!$&'()*+,;=%~"), "Payload_Digest": f"sha1:{digest}"}
     if not pd.isna(first):
         block = f"HTTP/1.1 200 OK\r\nContent-Length: {size}\r\n\r\n"
         profile = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-        return [_record("revisit", name, block, Profile=profile, Refers_To=f"<urn:page:{int(first)}>", **fields)]
+        return [_record("revisit", name, block, Profile=profile, Refers_To=f"<urn:page:{int(first)}:{digest}:1>", **fields)]
     block = "HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n" + "".join(_framed(html or ""))
     parts = [block[i : i + SEGMENT] for i in range(0, len(block), SEGMENT)]
     if len(parts) == 1:
@@ -79,9 +84,9 @@ def write_archive(pages: DataFrame, path: str, min_bytes: int = 0) -> None:
     """Write ``pages`` (``page_id``, ``url``, ``html``) as gzipped WARC files in ``path``.
 
     Of pages with equal content of at least ``min_bytes`` bytes, the one with the smallest
-    ``page_id`` is a response and the others revisit it. A null page is an empty one. Only
-    digests are grouped; page contents are dealt out by ``page_id``, so a page with very many
-    copies burdens no task."""
+    ``page_id`` is a response and the others revisit it. A null page is an empty one. Repeated
+    rows and rows without a ``page_id`` each get records of their own. Only digests are grouped;
+    page contents are dealt out by ``page_id``, so a page with very many copies burdens no task."""
     send_library()
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
     pages = pages.withColumns({"digest": base32_sha1(F.col("html")), "size": F.octet_length("html").cast("long")})
@@ -91,8 +96,14 @@ def write_archive(pages: DataFrame, path: str, min_bytes: int = 0) -> None:
     records = F.pandas_udf(
         lambda *columns: pd.Series([records_of(*row) for row in zip(*columns, strict=True)], dtype=object), "array<string>"
     )
-    rows = pages.join(revisits, ["page_id", "digest"], "left")
-    rows = rows.select(F.explode(records("page_id", "url", "html", "digest", "size", "first")))
+    # The join has brought equal rows together in order, so counting them moves nothing again.
+    equal = Window.partitionBy("page_id", "digest").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    named = pages.where("page_id is not null").join(revisits, ["page_id", "digest"], "left")
+    named = named.withColumn("copy", F.count("*").over(equal).cast("string"))
+    # No page revisits one without an id, so those need no number that others can tell.
+    unnamed = pages.where("page_id is null").withColumns({"first": F.lit(None).cast("long"), "copy": F.uuid()})
+    rows = named.unionByName(unnamed)
+    rows = rows.select(F.explode(records("page_id", "url", "html", "digest", "size", "first", "copy")))
     rows.write.option("lineSep", "\r\n\r\n").option("compression", "gzip").text(path)
 
 
@@ -106,9 +117,11 @@ def parsed_record(value: bytes) -> dict:
         raise ValueError(f"record {fields.get('warc-record-id')} has {len(rest)} of {length} bytes")
     number, total = fields.get("warc-segment-number"), fields.get("warc-segment-total-length")
     bare = lambda name: fields.get(name, "").strip("<>") or None
+    page_id = fields.get("warc-page-id", "")
     return {
         "kind": fields.get("warc-type"),
         "id": bare("warc-record-id"),
+        "page_id": int(page_id) if page_id.removeprefix("-").isdecimal() else None,
         "url": fields.get("warc-target-uri"),
         "digest": fields.get("warc-payload-digest", "").removeprefix("sha1:") or None,
         "refers": bare("warc-refers-to"),
@@ -139,14 +152,15 @@ def http_payload(block: bytes) -> tuple[bytes, int]:
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """The records of the WARC files in ``path``, one row for each response or revisit.
 
-    Columns: ``kind``, ``id``, ``url``, ``digest`` and ``refers`` from the header, ``payload``
-    (binary, empty for revisits), ``payload_bytes`` as stated or counted, and ``complete``:
-    false if segments are missing, in which case the payload is null."""
+    Columns: ``kind``, ``id``, ``page_id`` (null unless a number), ``url``, ``digest`` and
+    ``refers`` from the header, ``payload`` (binary, empty for revisits), ``payload_bytes`` as
+    stated or counted, and ``complete``: false if segments are missing, in which case the
+    payload is null."""
     send_library()
-    parse = F.pandas_udf(lambda values: pd.DataFrame([parsed_record(v) for v in values]).astype({"number": "Int32", "total": "Int64"}), RECORD)
+    parse = F.pandas_udf(lambda values: pd.DataFrame([parsed_record(v) for v in values]).astype({"page_id": "Int64", "number": "Int32", "total": "Int64"}), RECORD)
     lines = spark.read.option("lineSep", f"{MARK}\r\n").text(path).where("value <> ''")
     records = lines.select(parse(F.col("value").cast("binary")).alias("r")).select("r.*")
-    facts = ("kind", "id", "url", "digest", "refers")
+    facts = ("kind", "id", "page_id", "url", "digest", "refers")
     whole = records.where("number is null").select(*facts, F.array("block").alias("blocks"), F.lit(True).alias("complete"))
     pieces = records.where("number is not null").groupBy(F.coalesce("origin", "id").alias("id"))
     pieces = pieces.agg(
