@@ -12,6 +12,8 @@ one gzipped file per partition and frames content in chunks that never hold a wh
 
 from __future__ import annotations
 
+import base64
+import hashlib
 from collections.abc import Iterator
 from urllib.parse import quote
 
@@ -149,13 +151,22 @@ def http_payload(block: bytes) -> tuple[bytes, int]:
         at = end + 2 + size + 2
 
 
+def has_digest(payload: bytes, digest: str | None) -> bool:
+    """Whether ``payload`` has this SHA-1, in base 32 or hexadecimal. Without a digest, or with
+    one of another method (``method:value``), there is nothing to compare."""
+    if digest is None or ":" in digest:
+        return True
+    found = hashlib.sha1(payload)
+    return digest.upper() in (base64.b32encode(found.digest()).decode(), found.hexdigest().upper())
+
+
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """The records of the WARC files in ``path``, one row for each response or revisit.
 
     Columns: ``kind``, ``id``, ``page_id`` (null unless a number), ``url``, ``digest`` and
     ``refers`` from the header, ``payload`` (binary, empty for revisits), ``payload_bytes`` as
-    stated or counted, and ``complete``: false if segments are missing, in which case the
-    payload is null."""
+    stated or counted, and ``complete``: false if segments are missing or a response's content
+    does not have the SHA-1 that its header states, in which case the payload is null."""
     send_library()
     parse = F.pandas_udf(lambda values: pd.DataFrame([parsed_record(v) for v in values]).astype({"page_id": "Int64", "number": "Int32", "total": "Int64"}), RECORD)
     lines = spark.read.option("lineSep", f"{MARK}\r\n").text(path).where("value <> ''")
@@ -171,10 +182,15 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     held = F.aggregate("pieces", F.lit(0).cast("long"), lambda n, p: n + F.length(p["block"]))
     joined = pieces.select(*facts, F.transform("pieces", lambda p: p["block"]).alias("blocks"), F.coalesce(held == F.col("total"), F.lit(False)).alias("complete"))
 
-    def decode(blocks: pd.Series, complete: pd.Series) -> pd.DataFrame:
-        rows = [http_payload(b"".join(b)) if ok else (None, None) for b, ok in zip(blocks, complete, strict=True)]
-        return pd.DataFrame(rows, columns=["payload", "bytes"]).astype({"bytes": "Int64"})
-
-    decode_blocks = F.pandas_udf(decode, "payload binary, bytes long")
-    out = whole.union(joined).withColumn("_http", decode_blocks("blocks", "complete"))
-    return out.select(*facts, F.col("_http.payload").alias("payload"), F.col("_http.bytes").alias("payload_bytes"), "complete")
+    def decode(kinds: pd.Series, digests: pd.Series, blocks: pd.Series, complete: pd.Series) -> pd.DataFrame:
+        rows = []
+        for kind, digest, parts, ok in zip(kinds, digests, blocks, complete, strict=True):
+            payload, size = http_payload(b"".join(parts)) if ok else (None, None)
+            if ok and kind == "response" and not has_digest(payload, digest):
+                payload, size, ok = None, None, False
+            rows.append((payload, size, ok))
+        return pd.DataFrame(rows, columns=["payload", "payload_bytes", "complete"]).astype({"payload_bytes": "Int64", "complete": "bool"})
+
+    decode_blocks = F.pandas_udf(decode, "payload binary, payload_bytes long, complete boolean")
+    out = whole.union(joined).withColumn("_http", decode_blocks("kind", "digest", "blocks", "complete"))
+    return out.select(*facts, "_http.*")
