@@ -9,16 +9,17 @@ merged. A span counts if it then covers enough of the template.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordersmith.llm.common import bound, stored
+from ordersmith.llm.common import bound, send_library, stored
 
 GRAM = 3
 #: Diagonals at most this far apart belong to one span.
 SLACK = 6
 #: Share of a template's word runs that a span must hold; a notice of fewer than ``SHORT`` runs
-#: must be whole.
+#: may have one word changed, added or missing, but not in a license's name.
 COVERED = 0.7
 SHORT = 20
 
@@ -28,6 +29,12 @@ PHRASES = {
     "apache license version 2": "apache-2",
     "cc by nc": "cc-by-nc",
 }
+#: Names in notices. A changed word in them makes another license.
+NAMES = (
+    "the MIT License", "Apache License, Version 2.0", "GNU General Public License, version 2", "GNU General Public License, version 3",
+    "CC BY-NC 4.0", "CC BY-SA 4.0", "CC BY 4.0", "Creative Commons Attribution-NonCommercial 4.0",
+    "Creative Commons Attribution-ShareAlike 4.0", "Creative Commons Attribution 4.0", "All rights reserved",
+)
 #: License notices as their authors word them.
 NOTICES = {
     "mit": (
@@ -45,6 +52,11 @@ NOTICES = {
     "bsd": (
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
         "following conditions are met:",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+        "following conditions are met: Redistributions of source code must retain the above copyright notice, this list of "
+        "conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright notice, "
+        "this list of conditions and the following disclaimer in the documentation and/or other materials provided with the "
+        "distribution.",
     ),
     "apache-2": (
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance '
@@ -97,8 +109,37 @@ def templates(df: DataFrame) -> DataFrame:
     """Template positions by hash, from rows of ``label``, ``text`` and ``exact``.
 
     An exact template must occur unchanged; every template needs ``GRAM`` words or more."""
-    runs = df.select(F.xxhash64("label", "text", "exact").alias("template"), "label", "exact", word_runs(license_words(F.col("text"))).alias("runs"))
-    return runs.select("template", "label", "exact", F.size("runs").alias("n_runs"), F.posexplode("runs").alias("place", "run"))
+    words = license_words(F.col("text"))
+    runs = df.select(F.xxhash64("label", "text", "exact").alias("template"), "label", "exact", words.alias("words"), word_runs(words).alias("runs"))
+    named = F.concat(*(word_runs(license_words(F.lit(name))) for name in NAMES))
+    return runs.select(
+        "template", "label", "exact", "words", F.array_intersect("runs", named).alias("named"), F.size("runs").alias("n_runs"),
+        F.posexplode("runs").alias("place", "run"),
+    )
+
+
+def nearly_holds(words: list[str], notice: list[str]) -> bool:
+    """Whether ``notice`` lies in ``words`` with at most one word changed, added or missing."""
+    row = [0] * (len(words) + 1)
+    for i, wanted in enumerate(notice, 1):
+        new = [i]
+        for j, word in enumerate(words):
+            new.append(min(row[j] + (word != wanted), row[j + 1] + 1, new[j] + 1))
+        row = new
+    return min(row) <= 1
+
+
+def _changed_in_one_word(docs: DataFrame, spans: DataFrame, known: DataFrame) -> DataFrame:
+    """Those of ``spans`` of short notices around which the text has all but one word."""
+    send_library()
+    near = F.pandas_udf(lambda words, notice: pd.Series([nearly_holds(list(w), list(n)) for w, n in zip(words, notice, strict=True)], dtype=bool), "boolean")
+    notices = known.select("template", F.col("words").alias("notice"), "named").dropDuplicates(["template"])
+    spans = spans.join(F.broadcast(notices), "template").where(F.size(F.array_except("named", "runs")) == 0)
+    texts = docs.select(F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_hash"), "text").where("text is not null")
+    met = spans.join(texts, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")))
+    start = F.greatest(F.col("first") - F.size("notice"), F.lit(0))
+    around = F.slice(license_words(F.col("text")), start + 1, F.col("last") + F.size("notice") + 1 - start)
+    return met.where(near(around, "notice")).select(spans.columns).drop("notice", "named").distinct()
 
 
 def own_templates(spark) -> DataFrame:
@@ -121,7 +162,7 @@ def license_spans(docs: DataFrame, known: DataFrame) -> DataFrame:
     votes = (
         places.join(known, "run")
         .groupBy(*key, "label", "exact", "n_runs", (F.col("at") - F.col("place")).alias("diagonal"))
-        .agg(F.collect_set("place").alias("places"), F.min("at").alias("first"), F.max("at").alias("last"))
+        .agg(F.collect_set("place").alias("places"), F.collect_set("run").alias("runs"), F.min("at").alias("first"), F.max("at").alias("last"))
     )
     # Exact templates are not merged: each full diagonal is a place of its own.
     along = Window.partitionBy(key).orderBy("diagonal")
@@ -130,11 +171,17 @@ def license_spans(docs: DataFrame, known: DataFrame) -> DataFrame:
     merged = votes.withColumn("span", F.sum("starts").over(along))
     spans = merged.groupBy(*key, "label", "exact", "n_runs", "span").agg(
         F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("found"),
+        F.array_distinct(F.flatten(F.collect_list("runs"))).alias("runs"),
         F.min("first").alias("first"),
         (F.max("last") + GRAM - 1).alias("last"),
     )
-    needed = F.when(F.col("exact") | (F.col("n_runs") < SHORT), F.col("n_runs")).otherwise(F.col("n_runs") * COVERED)
-    return spans.where(F.col("found") >= needed).withColumn("score", F.col("found") / F.col("n_runs")).drop("found", "n_runs", "span")
+    short = ~F.col("exact") & (F.col("n_runs") < SHORT)
+    needed = F.when(F.col("exact") | short, F.col("n_runs")).otherwise(F.col("n_runs") * COVERED)
+    # One word is part of at most ``GRAM`` runs.
+    changed = short & (F.col("found") < F.col("n_runs")) & (F.col("found") >= F.col("n_runs") - GRAM)
+    spans = stored(spans.where((F.col("found") >= needed) | changed), "license-spans")
+    found = spans.where(~changed).unionByName(_changed_in_one_word(docs, spans.where(changed), known))
+    return found.withColumn("score", F.col("found") / F.col("n_runs")).drop("found", "n_runs", "span", "runs")
 
 
 def with_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
