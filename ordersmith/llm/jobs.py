@@ -1,7 +1,7 @@
 """Entry points: each takes ``(spark, data_dir)`` and runs one text operator over a whole table.
 
 ``data_dir`` holds ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality), ``benchmark``
-(item_id, text) and ``pages`` (page_id, url, html) as Parquet.
+(item_id, text), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding) as Parquet.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordersmith.llm import bpe, decontamination, extraction, language, licenses, pii, quality, sharding, simhash, warc
+from ordersmith.llm import bpe, decontamination, extraction, language, licenses, nearest, pii, quality, sharding, simhash, vectors, warc
 from ordersmith.session import run_folder
 from ordersmith.sources.raw import table_path
 
@@ -133,3 +133,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     samples = language.language_samples(docs.where("not held_out"))
     found = docs.withColumn("found", language.predicted_language(F.col("text"), samples))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.reliable")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth one, by inner product."""
+    rows = vectors.whole_vectors(table(spark, data_dir, "embeddings"), "vec_id", "embedding")
+    return nearest.nearest(rows.where("id % 50 = 0"), rows, k=5)
