@@ -8,7 +8,7 @@ stored rows read back; the others return lazy DataFrames.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersmith.functions import (
@@ -20,10 +20,10 @@ from ordersmith.functions import (
     parse_signup_ts,
     is_valid_email,
 )
-from ordersmith.functions.dates import guess_order_date
+from ordersmith.functions.dates import guess_date
 from ordersmith.functions.text import NULL_TOKENS
 from ordersmith.operators import approx_group_quantiles, impute_group_median
-from ordersmith.plans import batch, cleaning, enrich, quality, reports, views
+from ordersmith.plans import batch, cleaning, enrich, quality, reports, staging, views
 from ordersmith.plans.cleaning import clean_name, clean_region
 from ordersmith.session import run_folder
 from ordersmith.sources import raw as raw_sources
@@ -51,11 +51,13 @@ def _stored_column(spark: SparkSession, data_dir: str, table: str, column: str)
     return spark.read.parquet(raw_sources.table_path(data_dir, table)).select(F.col(column).cast("string").alias("raw_value"))
 
 
+def _stored_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A stored copy of the parsed feed, so the text is parsed once though rows are read several times."""
+    return _stored_table(spark, "parsed_orders", _parsed_orders(spark, data_dir))
+
+
 def _clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean orders from a stored copy of the parsed feed, so the text is parsed once though
-    imputation reads the rows several times."""
-    parsed = _stored_table(spark, "parsed_orders", cleaning.parsed_orders(_raw_orders(spark, data_dir)))
-    return cleaning.with_imputed_amounts(parsed)
+    return cleaning.with_imputed_amounts(_stored_orders(spark, data_dir))
 
 
 def _parsed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,16 +145,24 @@ def parse_order_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def guess_order_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct order-date text parsed by the fixed formats, then by a wider month-first
-    list (two-digit years, full month names, dotted dates, minutes without seconds)."""
+    """Each distinct order-date text read in one of the three fixed formats, or else guessed from any
+    written form."""
     texts = _raw_orders(spark, data_dir).where(F.col("order_date").isNotNull()).select(F.col("order_date").alias("raw_value")).distinct()
-    fixed = parse_order_date("raw_value", formats=("yyyy-M-d", "d/M/yyyy", "M-d-yyyy"))
-    guessed = guess_order_date("raw_value")
-    return texts.select(
-        "raw_value",
-        F.coalesce(fixed, guessed).alias("order_date"),
-        F.when(fixed.isNotNull(), F.lit("fixed")).when(guessed.isNotNull(), F.lit("guessed")).alias("method"),
-    )
+    return texts.select("raw_value", *written_day("raw_value"))
+
+
+def written_day(column: str) -> list[Column]:
+    """A date in one of the three fixed formats, or else guessed from any written form, and the ``method``."""
+    fixed = parse_order_date(column, formats=("yyyy-M-d", "d/M/yyyy", "M-d-yyyy"))
+    guessed = guess_date(column)
+    method = F.when(fixed.isNotNull(), F.lit("fixed")).when(guessed.isNotNull(), F.lit("guessed"))
+    return [F.coalesce(fixed, guessed).alias("order_date"), method.alias("method")]
+
+
+def order_slip_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day on every hand-written order slip, and how it was read."""
+    slips = spark.read.parquet(raw_sources.table_path(data_dir, "order_slips"))
+    return slips.select("slip_id", *written_day("order_date"))
 
 
 def parse_signup_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,7 +208,7 @@ def clean_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_median_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact median order amount per product text, the value used to fill missing amounts."""
-    return cleaning.product_median_amounts(_raw_orders(spark, data_dir))
+    return cleaning.product_median_amounts(_parsed_orders(spark, data_dir))
 
 
 def approx_product_median_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,7 +221,7 @@ def approx_product_median_amounts(spark: SparkSession, data_dir: str) -> DataFra
 
 def impute_order_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept order rows with parsed and imputed amounts and a filled flag."""
-    return cleaning.impute_order_amounts(_raw_orders(spark, data_dir))
+    return cleaning.impute_order_amounts(_stored_orders(spark, data_dir))
 
 
 def latest_customer_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -227,27 +237,21 @@ def keyless_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean customers, written as the customers_clean table with its cleaning report and
     the list of unparseable sign-up dates beside it; returns the stored table."""
-    raw = _raw_customers(spark, data_dir)
     folder = run_folder(spark, "clean_customers")
-    write_table(cleaning.clean_customers(raw), f"{folder}/customers_clean")
-    stored = spark.read.parquet(f"{folder}/customers_clean")
-    write_csv_report(quality.customer_cleaning_report(raw, stored), f"{folder}/customer_cleaning_report")
-    rejects = quality.unparseable_signup_dates(raw)
-    write_table(rejects, f"{folder}/rejects")
-    return stored
+    staged = staging.stage_customers(_raw_customers(spark, data_dir), folder)
+    write_csv_report(staged.report(), f"{folder}/customer_cleaning_report")
+    write_table(staging.unparsed_values(staged.parsed, "raw_customers", "customer_id"), f"{folder}/rejects")
+    return staged.clean
 
 
 def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean orders, written as the orders_clean table with its cleaning report and the
     list of unparseable dates and amounts beside it; returns the stored table."""
-    raw = _raw_orders(spark, data_dir)
     folder = run_folder(spark, "clean_orders")
-    write_table(_clean_orders(spark, data_dir), f"{folder}/orders_clean")
-    stored = spark.read.parquet(f"{folder}/orders_clean")
-    write_csv_report(quality.order_cleaning_report(raw, stored), f"{folder}/order_cleaning_report")
-    rejects = quality.unparseable_order_values(raw)
-    write_table(rejects, f"{folder}/rejects")
-    return stored
+    staged = staging.stage_orders(_raw_orders(spark, data_dir), folder)
+    write_csv_report(staged.report(), f"{folder}/order_cleaning_report")
+    write_table(staging.unparsed_values(staged.parsed, "raw_orders", "order_id"), f"{folder}/rejects")
+    return staged.clean
 
 
 def orders_clean_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -259,20 +263,20 @@ def orders_clean_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metrics of the customer cleaning."""
-    raw = _raw_customers(spark, data_dir)
-    return quality.customer_cleaning_report(raw, cleaning.clean_customers(raw))
+    return staging.stage_customers(_raw_customers(spark, data_dir), run_folder(spark, "customer_cleaning_report")).report()
 
 
 def order_cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metrics of the order cleaning."""
-    raw = _raw_orders(spark, data_dir)
-    return quality.order_cleaning_report(raw, cleaning.clean_orders(raw))
+    return staging.stage_orders(_raw_orders(spark, data_dir), run_folder(spark, "order_cleaning_report")).report()
 
 
 def unparseable_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw dates and amounts that cleaning could not parse, written as a rejects table."""
-    rejects = quality.unparseable_values(_raw_orders(spark, data_dir), _raw_customers(spark, data_dir))
-    return _stored_table(spark, "rejects", rejects)
+    folder = run_folder(spark, "unparseable_values")
+    orders, _ = staging.parse_orders(_raw_orders(spark, data_dir), folder)
+    customers, _ = staging.parse_customers(_raw_customers(spark, data_dir), folder)
+    return _stored_table(spark, "rejects", staging.all_unparsed_values(orders, customers))
 
 
 def null_token_choice(
@@ -336,7 +340,8 @@ def churn_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_completed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completed clean orders on or after the churn cutoff."""
-    return reports.recent_completed_orders(_clean_orders(spark, data_dir), dated_orders=_order_dates(spark, data_dir))
+    parsed = _stored_orders(spark, data_dir)
+    return reports.recent_completed_orders(cleaning.with_imputed_amounts(parsed), dated_orders=parsed.select("order_date"))
 
 
 def order_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -367,16 +372,15 @@ def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn flag of every clean customer."""
-    return reports.churn_flags(
-        _parsed_orders(spark, data_dir), _clean_customers(spark, data_dir), dated_orders=_order_dates(spark, data_dir)
-    )
+    parsed = _stored_orders(spark, data_dir)
+    return reports.churn_flags(parsed, _clean_customers(spark, data_dir), dated_orders=parsed.select("order_date"))
 
 
 def customer_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order summary per clean customer."""
-    return reports.customer_order_summary(
-        _clean_orders(spark, data_dir), _clean_customers(spark, data_dir), dated_orders=_order_dates(spark, data_dir)
-    )
+    parsed = _stored_orders(spark, data_dir)
+    orders, dates = cleaning.with_imputed_amounts(parsed), parsed.select("order_date")
+    return reports.customer_order_summary(orders, _clean_customers(spark, data_dir), dated_orders=dates)
 
 
 def signup_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -456,13 +460,20 @@ def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored_report(spark, "monthly_revenue", reports.monthly_revenue(_with_products(spark, data_dir)))
 
 
+def _top_and_dates(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The top customers, and the dates of all orders that their churn flags refer to."""
+    parsed = _stored_orders(spark, data_dir)
+    orders, dates = cleaning.with_imputed_amounts(parsed), parsed.select("order_date")
+    enriched = enrich.enriched_orders(orders, _stored_customers(spark, data_dir), _products(spark, data_dir))
+    return reports.top_customers(enriched, dated_orders=dates), dates
+
+
 def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top ten customers with churn flags, written as the top_customers report with the
     latest order date and cutoff beside it."""
-    enriched = _enriched(spark, data_dir)
+    top, dates = _top_and_dates(spark, data_dir)
     folder = run_folder(spark, "top_customers")
-    dates = _order_dates(spark, data_dir)
-    write_csv_report(reports.top_customers(enriched, dated_orders=dates), report_path(folder, "top_customers"))
+    write_csv_report(top, report_path(folder, "top_customers"))
     write_csv_report(reports.churn_cutoff(dates), f"{folder}/churn_cutoff")
     return load_report(spark, folder, "top_customers")
 
@@ -536,7 +547,7 @@ def report_catalog(
 def report_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top customers report written as header CSV and read back."""
     path = f"{run_folder(spark, 'report_csv_round_trip')}/top_customers"
-    write_csv_report(reports.top_customers(_enriched(spark, data_dir), dated_orders=_order_dates(spark, data_dir)), path)
+    write_csv_report(_top(spark, data_dir), path)
     return read_csv_report(spark, path, REPORT_SCHEMAS["top_customers"], "top_customers")
 
 
@@ -549,7 +560,7 @@ def report_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _top(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.top_customers(_enriched(spark, data_dir), dated_orders=_order_dates(spark, data_dir))
+    return _top_and_dates(spark, data_dir)[0]
 
 
 def revenue_month_range(spark: SparkSession, data_dir: str, start: str | None = views.DEFAULT_RANGE_START, end: str | None = views.DEFAULT_RANGE_END) -> DataFrame:

@@ -1,19 +1,31 @@
 """Exact and approximate grouped quantiles, and median imputation.
 
 The exact median first counts each (group, value) pair, which spreads a hot group over the
-whole cluster and shrinks it to its distinct values; the median per group is then an
-exact weighted percentile over those counts. A group's final task therefore holds its
-distinct values, never its rows.
+whole cluster. It then counts the values in ranges, finds the range that holds the middle and looks at
+the values of that range alone, so no task holds all distinct values of a group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+#: Ranges for each factor e of a value: neighbouring ranges differ by less than one percent.
+RANGES = 128
+#: Parts into which the rows of one group are split when they are joined with its median.
+SPREAD = 16
+
+
+def _range(value: Column) -> Column:
+    """Number of the range that holds ``value``; larger values never have smaller numbers. NaN, which
+    Spark sorts last, has the largest."""
+    size = F.least(F.log1p(F.abs(value)), F.lit(1000.0)) * RANGES
+    return F.when(F.isnan(value), 1 << 30).otherwise(F.floor(F.signum(value) * size)).cast("int")
+
+
 def exact_group_median(
     df: DataFrame,
     group: str,
@@ -23,17 +35,23 @@ def exact_group_median(
 ) -> DataFrame:
     """One row per non-null ``group``: the exact median of its non-null ``value``s (an even
     count averages the two middle values; null when it has none) and their count."""
-    freq = (
-        df.where(F.col(group).isNotNull())
-        .groupBy(group, value)
-        .agg(F.count(F.lit(1)).alias("__n"))
-    )
-    return freq.groupBy(group).agg(
-        F.percentile(F.col(value), F.lit(0.5), F.col("__n")).alias(median_col),
-        F.coalesce(F.sum(F.when(F.col(value).isNotNull(), F.col("__n"))), F.lit(0))
-        .cast("long")
-        .alias(count_col),
+    pairs = df.where(F.col(group).isNotNull()).select(F.col(group).alias("g"), F.col(value).cast("double").alias("v"))
+    counted = pairs.groupBy("g", "v").agg(F.count("*").alias("n")).withColumn("r", _range(F.col("v")))
+    # Null values make a range of their own that counts nothing.
+    ranges = counted.groupBy("g", "r").agg(F.sum(F.when(F.col("v").isNotNull(), F.col("n")).otherwise(0)).alias("n"))
+    below = Window.partitionBy("g").orderBy(F.asc_nulls_first("r")).rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranges.select(
+        "g", "r", "n", F.coalesce(F.sum("n").over(below), F.lit(0)).alias("below"), F.sum("n").over(Window.partitionBy("g")).alias("total")
     )
+    # The middle places, counted from 0; they are one if the total is odd.
+    low, high = F.floor((F.col("total") - 1) / 2), F.floor(F.col("total") / 2)
+    holds = lambda place: (F.col("below") <= place) & (place < F.col("below") + F.col("n"))
+    middle = ranges.where(holds(low) | holds(high) | ((F.col("total") == 0) & F.col("r").isNull())).drop("n")
+    values = middle.join(counted.select("g", "r", "v", "n"), ["g", "r"], "left")
+    before = Window.partitionBy("g", "r").orderBy("v").rowsBetween(Window.unboundedPreceding, -1)
+    values = values.withColumn("below", F.col("below") + F.coalesce(F.sum("n").over(before), F.lit(0)))
+    at = lambda place: F.max(F.when(holds(place), F.col("v")))
+    return values.groupBy(F.col("g").alias(group)).agg((at(low) * 0.5 + at(high) * 0.5).alias(median_col), F.max("total").alias(count_col))
 
 
 def impute_group_median(
@@ -46,14 +64,17 @@ def impute_group_median(
     """Fill null ``value``s with the exact median of their ``group``.
 
     Only rows that need a fill (null value, non-null group) are joined to the medians; all
-    other rows pass through without a shuffle. A null group, or a group without values,
-    keeps null. ``parsed_col`` keeps the value before filling; ``flag_col`` marks filled rows.
-    """
-    med = "__group_median"
-    medians = exact_group_median(df, group, value, median_col=med).select(group, med)
+    other rows pass through without a shuffle. The rows to fill of one group are dealt over
+    ``SPREAD`` join keys, each with a copy of the median, so a group with most of them burdens no
+    single task. A null group, or a group without values, keeps null. ``parsed_col`` keeps the value
+    before filling; ``flag_col`` marks filled rows."""
+    med, part = "__group_median", "__part"
+    medians = exact_group_median(df, group, value, median_col=med).where(F.col(med).isNotNull())
+    medians = medians.select(group, med, F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias(part))
     needs = F.col(value).isNull() & F.col(group).isNotNull()
     passed = df.where(~needs).withColumn(med, F.lit(None).cast("double"))
-    filled = df.where(needs).join(medians, on=group, how="left")
+    dealt = df.where(needs).withColumn(part, F.pmod(F.xxhash64(*df.columns), F.lit(SPREAD)).cast("int"))
+    filled = dealt.join(medians, on=[group, part], how="left").drop(part)
     both = passed.unionByName(filled)
     cols = []
     for c in df.columns:

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordersmith.plans import quality, reports
-from ordersmith.plans.cleaning import clean_customers, parsed_orders, with_imputed_amounts
 from ordersmith.plans.enrich import attach_products, enriched_orders, orders_with_customers
+from ordersmith.plans.staging import all_unparsed_values, stage_customers, stage_orders
 from ordersmith.sources.catalog import REPORT_SCHEMAS, load_report, report_path
 from ordersmith.sources.raw import (
     CUSTOMER_SCHEMA,
@@ -72,15 +72,11 @@ def run_all_reports(
 ) -> BatchRun:
     """Run the batch into ``out_dir``, replacing earlier outputs there."""
     out = out_dir.rstrip("/")
-    write_table(clean_customers(raw_customers), f"{out}/customers_clean")
-    write_table(parsed_orders(raw_orders), f"{out}/parsed_orders")
-    write_table(with_imputed_amounts(spark.read.parquet(f"{out}/parsed_orders")), f"{out}/orders_clean")
-    customers = spark.read.parquet(f"{out}/customers_clean")
-    orders = spark.read.parquet(f"{out}/orders_clean")
-
-    write_csv_report(quality.customer_cleaning_report(raw_customers, customers), f"{out}/customer_cleaning_report")
-    write_csv_report(quality.order_cleaning_report(raw_orders, orders), f"{out}/order_cleaning_report")
-    write_table(quality.unparseable_values(raw_orders, raw_customers), f"{out}/rejects")
+    staged_customers, staged_orders = stage_customers(raw_customers, out), stage_orders(raw_orders, out)
+    customers, orders = staged_customers.clean, staged_orders.clean
+    write_csv_report(staged_customers.report(), f"{out}/customer_cleaning_report")
+    write_csv_report(staged_orders.report(), f"{out}/order_cleaning_report")
+    write_table(all_unparsed_values(staged_orders.parsed, staged_customers.parsed), f"{out}/rejects")
 
     write_table(enriched_orders(orders, customers, products), f"{out}/enriched_orders")
     enriched = spark.read.parquet(f"{out}/enriched_orders")

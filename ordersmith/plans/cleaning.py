@@ -70,27 +70,24 @@ def latest_customer_rows(raw: DataFrame) -> DataFrame:
     return keep_latest(raw, "customer_id", order).select(*raw.columns)
 
 
-def clean_customers(raw: DataFrame) -> DataFrame:
-    """One clean row per customer id.
-
-    The row with the latest parsed sign-up time wins (null loses; ties by the cleaned name,
-    email and region, nulls last). Name is stripped and blank-to-null, region stripped with
-    Unknown for missing, email stripped and lower-cased, ``is_valid_email`` flags malformed
-    or missing addresses, and ``signup_date`` is the day of the kept time."""
-    prepared = raw.select(
+def typed_customers(raw: DataFrame, signup_ts: Column | None = None, carried: Sequence[Column | str] = ()) -> DataFrame:
+    """Every raw row with clean name, email and region and its sign-up time (``signup_ts`` if that is
+    parsed already). The columns ``carried`` are added."""
+    return raw.select(
         "customer_id",
         clean_name("name").alias("name"),
         normalize_email("email").alias("email"),
         clean_region("region").alias("region"),
-        parse_signup_ts("signup_date").alias("signup_ts"),
+        (parse_signup_ts("signup_date") if signup_ts is None else signup_ts).alias("signup_ts"),
+        *carried,
     )
-    order = [
-        F.desc_nulls_last("signup_ts"),
-        F.asc_nulls_last("name"),
-        F.asc_nulls_last("email"),
-        F.asc_nulls_last("region"),
-    ]
-    kept = keep_latest(prepared, "customer_id", order)
+
+
+def latest_customers(typed: DataFrame) -> DataFrame:
+    """The clean row of every customer id: the one with the latest sign-up time, ties by name, email
+    and region."""
+    order = [F.desc_nulls_last("signup_ts"), *map(F.asc_nulls_last, ("name", "email", "region"))]
+    kept = keep_latest(typed.select("customer_id", "name", "email", "region", "signup_ts"), "customer_id", order)
     return kept.select(
         "customer_id",
         "name",
@@ -101,6 +98,16 @@ def clean_customers(raw: DataFrame) -> DataFrame:
     )
 
 
+def clean_customers(raw: DataFrame) -> DataFrame:
+    """One clean row per customer id.
+
+    The row with the latest parsed sign-up time wins (null loses; ties by the cleaned name,
+    email and region, nulls last). Name is stripped and blank-to-null, region stripped with
+    Unknown for missing, email stripped and lower-cased, ``is_valid_email`` flags malformed
+    or missing addresses, and ``signup_date`` is the day of the kept time."""
+    return latest_customers(typed_customers(raw))
+
+
 # ---------------------------------------------------------------- orders
 
 
@@ -114,20 +121,28 @@ def keyless_orders(raw_orders: DataFrame) -> DataFrame:
     return raw_orders.where(F.col("order_id").isNull() & F.col("customer_id").isNull())
 
 
-def parsed_orders(raw_orders: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
-    """Kept rows with amount, date and status parsed; amounts not yet imputed. The columns
-    ``carried`` are kept as they are."""
-    return drop_keyless(raw_orders).select(
+def typed_orders(
+    kept: DataFrame, amount: Column | None = None, order_date: Column | None = None, carried: Sequence[Column | str] = ()
+) -> DataFrame:
+    """``kept`` raw rows with amount and date parsed (unless given) and status normalized; amounts not
+    yet imputed. The columns ``carried`` are added."""
+    return kept.select(
         "order_id",
         "customer_id",
         "product",
-        parse_amount("amount").alias("amount"),
-        parse_order_date("order_date").alias("order_date"),
+        (parse_amount("amount") if amount is None else amount).alias("amount"),
+        (parse_order_date("order_date") if order_date is None else order_date).alias("order_date"),
         normalize_status("status").alias("status"),
         *carried,
     ).withColumn("order_year_month", year_month("order_date"))
 
 
+def parsed_orders(raw_orders: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """Kept rows with amount, date and status parsed; amounts not yet imputed. The columns
+    ``carried`` are kept as they are."""
+    return typed_orders(drop_keyless(raw_orders), carried=carried)
+
+
 def newest_version_first(amount: str = "amount") -> list[Column]:
     """Order of the rows of one order id, its current version first: the latest ``received_at``,
     then the smallest status, day, parsed ``amount``, customer and product, nulls last. Only
@@ -143,18 +158,14 @@ def current_orders(raw_orders: DataFrame) -> DataFrame:
     return keep_latest(named, "order_id", newest_version_first())
 
 
-def product_median_amounts(raw_orders: DataFrame) -> DataFrame:
-    """Exact median parsed amount per product text over the kept rows (any status or date)."""
-    return exact_group_median(
-        parsed_orders(raw_orders), "product", "amount", median_col="median_amount", count_col="amounts"
-    )
+def product_median_amounts(parsed: DataFrame) -> DataFrame:
+    """Exact median amount per product text over parsed orders of any status or date."""
+    return exact_group_median(parsed, "product", "amount", median_col="median_amount", count_col="amounts")
 
 
-def impute_order_amounts(raw_orders: DataFrame) -> DataFrame:
-    """Kept rows with ``parsed_amount``, the imputed ``amount`` and an ``imputed`` flag."""
-    filled = impute_group_median(
-        parsed_orders(raw_orders), "product", "amount", parsed_col="parsed_amount", flag_col="imputed"
-    )
+def impute_order_amounts(parsed: DataFrame) -> DataFrame:
+    """Parsed orders with ``parsed_amount``, the imputed ``amount`` and an ``imputed`` flag."""
+    filled = impute_group_median(parsed, "product", "amount", parsed_col="parsed_amount", flag_col="imputed")
     return filled.select("order_id", "product", "parsed_amount", "amount", "imputed")
 
 

@@ -101,19 +101,19 @@ def test_median_imputation_by_product(spark):
             ("O5", "C1", None, None, "2024-01-01", "completed"),
         ],
     )
-    filled = {r["order_id"]: r.asDict() for r in cleaning.impute_order_amounts(raw).collect()}
+    filled = {r["order_id"]: r.asDict() for r in cleaning.impute_order_amounts(cleaning.parsed_orders(raw)).collect()}
     assert abs(filled["O3"]["amount"] - 10.015) < 1e-12 and filled["O3"]["imputed"] is True
     assert filled["O4"]["amount"] is None and filled["O4"]["imputed"] is False
     assert filled["O5"]["amount"] is None
     assert filled["O1"]["imputed"] is False
-    medians = {r["product"]: (r["median_amount"], r["amounts"]) for r in cleaning.product_median_amounts(raw).collect()}
+    medians = {r["product"]: (r["median_amount"], r["amounts"]) for r in cleaning.product_median_amounts(cleaning.parsed_orders(raw)).collect()}
     assert medians["Vase"] == (None, 0)
     assert medians["Lamp"][1] == 2
 
 
 def test_median_counts_repeats_and_averages_middle_values(spark):
     raw = raw_orders(spark, [(f"O{i}", "C1", "Lamp", a, "2024-01-01", "completed") for i, a in enumerate(["1", "1", "1", "5", None])])
-    med = cleaning.product_median_amounts(raw).collect()[0]
+    med = cleaning.product_median_amounts(cleaning.parsed_orders(raw)).collect()[0]
     assert med["median_amount"] == 1.0 and med["amounts"] == 4
 
 
