@@ -8,6 +8,8 @@ stored rows read back; the others return lazy DataFrames.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ from ordersmith.functions import (
 from ordersmith.functions.dates import guess_date
 from ordersmith.functions.text import NULL_TOKENS
 from ordersmith.operators import approx_group_quantiles, impute_group_median
-from ordersmith.plans import batch, cleaning, enrich, quality, reports, staging, views
+from ordersmith.plans import batch, cleaning, enrich, quality, reports, staging, versions, views
 from ordersmith.plans.cleaning import clean_name, clean_region
 from ordersmith.session import run_folder
 from ordersmith.sources import raw as raw_sources
@@ -556,6 +558,17 @@ def report_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return json_records(_top(spark, data_dir), key_cols=["customer_id"])
 
 
+def report_versions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Run and publish the batch as of the end of every year in which orders arrived, and show what each
+    run says about the revenue of every month. Versions go under ``root``."""
+    root = root or run_folder(spark, "report_versions")
+    raw_orders, raw_customers, products = batch.read_inputs(spark, data_dir)
+    for row in raw_orders.select(F.year("received_at").alias("year")).distinct().orderBy("year").collect():
+        seen = F.year("received_at") <= row["year"]
+        versions.publish_run(spark, root, dt.date(row["year"], 12, 31), raw_orders.where(seen), raw_customers.where(seen), products)
+    return versions.revenue_by_run(spark, root)
+
+
 # ---------------------------------------------------------------- dashboard views
 
 

@@ -8,8 +8,10 @@ executor) and each report reads only the columns it needs.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -63,27 +65,66 @@ def build_reports(enriched: DataFrame, dated_orders: DataFrame | None = None) ->
     }
 
 
+class Steps:
+    """Steps of a run, each done once: a table in the run's folder names those that are finished."""
+
+    def __init__(self, spark: SparkSession, folder: str, resume: bool) -> None:
+        self.spark, self.path = spark, f"{folder}/finished_steps"
+        self.finished = set()
+        if resume:
+            try:
+                self.finished = {r["step"] for r in spark.read.schema("step string").parquet(self.path).collect()}
+            except AnalysisException as missing:
+                if missing.getCondition() != "PATH_NOT_FOUND":
+                    raise
+        else:
+            spark.createDataFrame([], "step string").write.mode("overwrite").parquet(self.path)
+
+    def do(self, step: str, write: Callable[[], None]) -> None:
+        """Run ``write`` unless ``step`` is finished, then note that it is."""
+        if step not in self.finished:
+            write()
+            self.spark.createDataFrame([(step,)], "step string").coalesce(1).write.mode("append").parquet(self.path)
+
+
 def run_all_reports(
     spark: SparkSession,
     raw_orders: DataFrame,
     raw_customers: DataFrame,
     products: DataFrame,
     out_dir: str,
+    resume: bool = False,
 ) -> BatchRun:
-    """Run the batch into ``out_dir``, replacing earlier outputs there."""
+    """Run the batch into ``out_dir``, replacing earlier outputs there. With ``resume`` a run that was
+    broken off goes on after its last finished step, from the tables it stored.
+
+    Readers of ``out_dir`` can meet new reports beside old ones while this runs; use
+    ``plans.versions`` to publish them together."""
     out = out_dir.rstrip("/")
-    staged_customers, staged_orders = stage_customers(raw_customers, out), stage_orders(raw_orders, out)
-    customers, orders = staged_customers.clean, staged_orders.clean
-    write_csv_report(staged_customers.report(), f"{out}/customer_cleaning_report")
-    write_csv_report(staged_orders.report(), f"{out}/order_cleaning_report")
-    write_table(all_unparsed_values(staged_orders.parsed, staged_customers.parsed), f"{out}/rejects")
+    steps = Steps(spark, out, resume)
 
-    write_table(enriched_orders(orders, customers, products), f"{out}/enriched_orders")
+    def clean_customers() -> None:
+        staged = stage_customers(raw_customers, out)
+        write_csv_report(staged.report(), f"{out}/customer_cleaning_report")
+
+    def clean_orders() -> None:
+        staged = stage_orders(raw_orders, out)
+        write_csv_report(staged.report(), f"{out}/order_cleaning_report")
+
+    steps.do("clean customers", clean_customers)
+    steps.do("clean orders", clean_orders)
+    customers, orders, parsed_customers, parsed_orders = (
+        spark.read.parquet(f"{out}/{name}") for name in ("customers_clean", "orders_clean", "parsed_customers", "parsed_orders")
+    )
+    steps.do("rejects", lambda: write_table(all_unparsed_values(parsed_orders, parsed_customers), f"{out}/rejects"))
+
+    steps.do("join", lambda: write_table(enriched_orders(orders, customers, products), f"{out}/enriched_orders"))
     enriched = spark.read.parquet(f"{out}/enriched_orders")
-    write_csv_report(quality.unmatched_report(orders_with_customers(orders, customers), enriched), f"{out}/unmatched_report")
+    unmatched = quality.unmatched_report(orders_with_customers(orders, customers), enriched)
+    steps.do("unmatched orders", lambda: write_csv_report(unmatched, f"{out}/unmatched_report"))
 
     for name, df in build_reports(enriched, dated_orders=orders).items():
-        write_csv_report(df, report_path(out, name))
+        steps.do(name, lambda: write_csv_report(df, report_path(out, name)))
     stored = {name: load_report(spark, out, name) for name in REPORT_OUTPUTS}
 
     counts = {"customers_clean": customers, "orders_clean": orders, **stored}
