@@ -30,7 +30,7 @@ from ordersmith.plans.cleaning import clean_name, clean_region
 from ordersmith.session import run_folder
 from ordersmith.sources import raw as raw_sources
 from ordersmith.sources.catalog import REPORT_SCHEMAS, load_report, report_path
-from ordersmith.sources.sinks import json_records, read_csv_report, write_csv_report, write_table
+from ordersmith.sources.sinks import json_records, read_csv_report, write_csv_report, write_partitioned, write_table
 
 # ---------------------------------------------------------------- inputs
 
@@ -259,7 +259,7 @@ def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def orders_clean_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean orders written partitioned by month; rows per stored partition."""
     path = f"{run_folder(spark, 'orders_clean_by_month')}/orders_clean"
-    write_table(_clean_orders(spark, data_dir), path, partition_by=["order_year_month"])
+    write_partitioned(_stored_table(spark, "orders_clean", _clean_orders(spark, data_dir)), path, ["order_year_month"])
     return spark.read.parquet(path).groupBy("order_year_month").agg(F.count(F.lit(1)).alias("rows"))
 
 

@@ -15,15 +15,17 @@ from pyspark.sql import functions as F
 
 #: Ranges for each factor e of a value: neighbouring ranges differ by less than one percent.
 RANGES = 128
+NO_RANGE = -(1 << 30)
 #: Parts into which the rows of one group are split when they are joined with its median.
 SPREAD = 16
 
 
 def _range(value: Column) -> Column:
     """Number of the range that holds ``value``; larger values never have smaller numbers. NaN, which
-    Spark sorts last, has the largest."""
+    Spark sorts last, has the largest, and null a range of its own."""
     size = F.least(F.log1p(F.abs(value)), F.lit(1000.0)) * RANGES
-    return F.when(F.isnan(value), 1 << 30).otherwise(F.floor(F.signum(value) * size)).cast("int")
+    number = F.when(F.isnan(value), 1 << 30).otherwise(F.floor(F.signum(value) * size)).cast("int")
+    return F.coalesce(number, F.lit(NO_RANGE))
 
 
 def exact_group_median(
@@ -37,17 +39,17 @@ def exact_group_median(
     count averages the two middle values; null when it has none) and their count."""
     pairs = df.where(F.col(group).isNotNull()).select(F.col(group).alias("g"), F.col(value).cast("double").alias("v"))
     counted = pairs.groupBy("g", "v").agg(F.count("*").alias("n")).withColumn("r", _range(F.col("v")))
-    # Null values make a range of their own that counts nothing.
+    # The range of null values counts nothing.
     ranges = counted.groupBy("g", "r").agg(F.sum(F.when(F.col("v").isNotNull(), F.col("n")).otherwise(0)).alias("n"))
-    below = Window.partitionBy("g").orderBy(F.asc_nulls_first("r")).rowsBetween(Window.unboundedPreceding, -1)
+    below = Window.partitionBy("g").orderBy("r").rowsBetween(Window.unboundedPreceding, -1)
     ranges = ranges.select(
         "g", "r", "n", F.coalesce(F.sum("n").over(below), F.lit(0)).alias("below"), F.sum("n").over(Window.partitionBy("g")).alias("total")
     )
     # The middle places, counted from 0; they are one if the total is odd.
     low, high = F.floor((F.col("total") - 1) / 2), F.floor(F.col("total") / 2)
     holds = lambda place: (F.col("below") <= place) & (place < F.col("below") + F.col("n"))
-    middle = ranges.where(holds(low) | holds(high) | ((F.col("total") == 0) & F.col("r").isNull())).drop("n")
-    values = middle.join(counted.select("g", "r", "v", "n"), ["g", "r"], "left")
+    middle = ranges.where(holds(low) | holds(high) | ((F.col("total") == 0) & (F.col("r") == NO_RANGE))).drop("n")
+    values = middle.join(counted, ["g", "r"])
     before = Window.partitionBy("g", "r").orderBy("v").rowsBetween(Window.unboundedPreceding, -1)
     values = values.withColumn("below", F.col("below") + F.coalesce(F.sum("n").over(before), F.lit(0)))
     at = lambda place: F.max(F.when(holds(place), F.col("v")))

@@ -7,7 +7,9 @@ read back by column name as text before casting, so values survive exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -70,17 +72,20 @@ def write_json_records(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("ignoreNullFields", False).json(path)
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write a Parquet table, replacing earlier output; optionally partitioned (a null
-    partition value goes to Hive's default partition and reads back as null).
-
-    A partitioned write is first range-partitioned by the partition columns and a hash of
-    each row: tasks get equal shares, a large partition value is split over several files,
-    and the file count stays near the shuffle partition count instead of tasks times
-    partition values."""
-    if partition_by:
-        row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
-        df = df.repartitionByRange(*[F.col(c) for c in partition_by], row_hash)
-        df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-    else:
-        df.write.mode("overwrite").parquet(path)
+def write_table(df: DataFrame, path: str) -> None:
+    """Write a Parquet table, replacing earlier output."""
+    df.write.mode("overwrite").parquet(path)
+
+
+def write_partitioned(table: DataFrame, path: str, by: list[str], rows_per_file: int = 1_000_000) -> None:
+    """Write a Parquet table with a folder for each value of the columns ``by``, replacing earlier output.
+
+    The rows of every folder are counted first and dealt over as many files as they need, so files are
+    near ``rows_per_file``, never over twice that, and small folders have one. ``table`` is read twice: give a stored one. A null
+    value goes to Hive's default partition and reads back as null."""
+    sizes = table.groupBy(*(F.col(c).alias(f"__{c}") for c in by)).agg(F.ceil(F.count("*") / rows_per_file).alias("__files"))
+    same = reduce(Column.__and__, (F.col(c).eqNullSafe(F.col(f"__{c}")) for c in by))
+    dealt = table.join(sizes, same).withColumn("__file", F.pmod(F.xxhash64(*table.columns), "__files"))
+    rows = dealt.repartition(*by, "__file").select(table.columns)
+    # Tasks can get several of a folder's parts, as small ones are put together.
+    rows.write.mode("overwrite").option("maxRecordsPerFile", 2 * rows_per_file).partitionBy(*by).parquet(path)
