@@ -1,7 +1,7 @@
 """Find license texts and notices in documents, whole or with small changes.
 
-Every run of ``GRAM`` words of a document is hashed and joined by Spark to the same runs of the
-license templates. A hit votes for the *diagonal* on which the template would have to lie:
+Every run of ``GRAM`` words of a document is hashed, and those that any license template may hold are
+joined by Spark to the runs of the templates. A hit votes for the *diagonal* on which the template would have to lie:
 position in the document minus position in the template. An unchanged copy puts all its votes
 on one diagonal; inserted or missing words shift the rest to diagonals nearby, which are
 merged. A span counts if it then covers enough of the template.
@@ -22,6 +22,8 @@ SLACK = 6
 #: may have one word changed, added or missing, but not in a license's name.
 COVERED = 0.7
 SHORT = 20
+#: Runs of the templates are marked in this many bins, which bounds the table of marks for any templates.
+BINS = 1 << 16
 
 #: Exact phrases and their labels.
 PHRASES = {
@@ -94,31 +96,59 @@ def license_words(text: Column) -> Column:
     return F.array_remove(F.split(plain, r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", -1), "")
 
 
-def word_runs(words: Column) -> Column:
-    """Hashes of all runs of ``GRAM`` consecutive words, in order."""
+def _run(hashes: Column, at: Column) -> Column:
+    return F.xxhash64(*(F.get(hashes, at + k) for k in range(GRAM)))
+
+
+def _run_starts(hashes: Column) -> Column:
+    return F.when(F.size(hashes) >= GRAM, F.sequence(F.lit(0), F.size(hashes) - GRAM)).otherwise(F.array().cast("array<int>"))
+
+
+def word_hashes(text: Column) -> Column:
+    """A hash of every word of ``text``, in order."""
+    return F.transform(license_words(text), lambda w: F.xxhash64(w))
 
-    def runs(h: Column) -> Column:
-        starts = F.sequence(F.lit(0), F.size(h) - GRAM)
-        return F.transform(starts, lambda i: F.xxhash64(*(F.get(h, i + k) for k in range(GRAM))))
 
-    hashed = F.transform(words, lambda w: F.xxhash64(w))
-    return F.when(F.size(words) >= GRAM, bound(hashed, runs)).otherwise(F.array().cast("array<bigint>"))
+def word_runs(text: Column) -> Column:
+    """Hashes of all runs of ``GRAM`` consecutive words, in order."""
+    return bound(word_hashes(text), lambda h: F.transform(_run_starts(h), lambda i: _run(h, i)))
 
 
 def templates(df: DataFrame) -> DataFrame:
     """Template positions by hash, from rows of ``label``, ``text`` and ``exact``.
 
     An exact template must occur unchanged; every template needs ``GRAM`` words or more."""
-    words = license_words(F.col("text"))
-    runs = df.select(F.xxhash64("label", "text", "exact").alias("template"), "label", "exact", words.alias("words"), word_runs(words).alias("runs"))
-    named = F.concat(*(word_runs(license_words(F.lit(name))) for name in NAMES))
+    runs = df.select(
+        F.xxhash64("label", "text", "exact").alias("template"), "label", "exact",
+        word_hashes(F.col("text")).alias("words"), word_runs(F.col("text")).alias("runs"),
+    )
+    named = F.concat(*(word_runs(F.lit(name)) for name in NAMES))
     return runs.select(
         "template", "label", "exact", "words", F.array_intersect("runs", named).alias("named"), F.size("runs").alias("n_runs"),
         F.posexplode("runs").alias("place", "run"),
     )
 
 
-def nearly_holds(words: list[str], notice: list[str]) -> bool:
+def _marks(known: DataFrame) -> Column:
+    """Whether each bin holds a run of a template, as one array."""
+    used = known.select(F.pmod("run", F.lit(BINS)).alias("id")).distinct().withColumn("used", F.lit(True))
+    bins = known.sparkSession.range(BINS).join(used, "id", "left")
+    marks = F.array_sort(F.collect_list(F.struct("id", F.coalesce("used", F.lit(False)).alias("used"))))["used"]
+    return stored(bins.agg(marks.alias("marks")), "license-marks").scalar()
+
+
+def _places(hashes: Column, marks: Column) -> Column:
+    """Runs that a template may hold: place, hash, and the words ``near``, which start at word ``since``."""
+
+    def described(i: Column) -> Column:
+        since = F.greatest(i - GRAM, F.lit(0))
+        near = F.slice(hashes, since + 1, i - since + 2 * GRAM)
+        return F.struct(i.alias("at"), _run(hashes, i).alias("run"), since.alias("since"), near.alias("near"))
+
+    return F.transform(F.filter(_run_starts(hashes), lambda i: F.get(marks, F.pmod(_run(hashes, i), F.lit(BINS)).cast("int"))), described)
+
+
+def nearly_holds(words: list[int], notice: list[int]) -> bool:
     """Whether ``notice`` lies in ``words`` with at most one word changed, added or missing."""
     row = [0] * (len(words) + 1)
     for i, wanted in enumerate(notice, 1):
@@ -129,17 +159,15 @@ def nearly_holds(words: list[str], notice: list[str]) -> bool:
     return min(row) <= 1
 
 
-def _changed_in_one_word(docs: DataFrame, spans: DataFrame, known: DataFrame) -> DataFrame:
-    """Those of ``spans`` of short notices around which the text has all but one word."""
+def _changed_in_one_word(spans: DataFrame, known: DataFrame) -> DataFrame:
+    """Those of ``spans`` of short notices around which the text has all but one word.
+
+    One change breaks ``GRAM`` runs in a row at most, so the words near the others hold all of the notice."""
     send_library()
     near = F.pandas_udf(lambda words, notice: pd.Series([nearly_holds(list(w), list(n)) for w, n in zip(words, notice, strict=True)], dtype=bool), "boolean")
     notices = known.select("template", F.col("words").alias("notice"), "named").dropDuplicates(["template"])
-    spans = spans.join(F.broadcast(notices), "template").where(F.size(F.array_except("named", "runs")) == 0)
-    texts = docs.select(F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_hash"), "text").where("text is not null")
-    met = spans.join(texts, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")))
-    start = F.greatest(F.col("first") - F.size("notice"), F.lit(0))
-    around = F.slice(license_words(F.col("text")), start + 1, F.col("last") + F.size("notice") + 1 - start)
-    return met.where(near(around, "notice")).select(spans.columns).drop("notice", "named").distinct()
+    spans = spans.join(notices, "template").where(F.size(F.array_except("named", "runs")) == 0)
+    return spans.where(near("near", "notice")).drop("notice", "named")
 
 
 def own_templates(spark) -> DataFrame:
@@ -156,13 +184,17 @@ def license_spans(docs: DataFrame, known: DataFrame) -> DataFrame:
 
     ``text_hash`` tells texts with the same ``doc_id`` apart; repeated rows count once."""
     known = stored(known, "license-templates")
-    runs = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), word_runs(license_words(F.col("text"))).alias("runs"))
-    places = runs.select("doc_id", "text_hash", F.posexplode("runs").alias("at", "run"))
+    hashed = docs.withColumn("marks", _marks(known)).select(
+        "doc_id", F.xxhash64("text").alias("text_hash"), bound(word_hashes(F.col("text")), lambda h: _places(h, F.col("marks"))).alias("places")
+    )
+    places = hashed.select("doc_id", "text_hash", F.explode("places").alias("p")).select("doc_id", "text_hash", "p.*")
     key = ["doc_id", "text_hash", "template"]
+    short = ~F.col("exact") & (F.col("n_runs") < SHORT)
     votes = (
-        places.join(known, "run")
+        places.join(known.drop("words", "named"), "run")
         .groupBy(*key, "label", "exact", "n_runs", (F.col("at") - F.col("place")).alias("diagonal"))
-        .agg(F.collect_set("place").alias("places"), F.collect_set("run").alias("runs"), F.min("at").alias("first"), F.max("at").alias("last"))
+        .agg(F.collect_set("place").alias("places"), F.collect_set("run").alias("runs"), F.min("at").alias("first"), F.max("at").alias("last"),
+             F.collect_list(F.when(short, F.struct("since", "near"))).alias("near"))
     )
     # Exact templates are not merged: each full diagonal is a place of its own.
     along = Window.partitionBy(key).orderBy("diagonal")
@@ -174,14 +206,21 @@ def license_spans(docs: DataFrame, known: DataFrame) -> DataFrame:
         F.array_distinct(F.flatten(F.collect_list("runs"))).alias("runs"),
         F.min("first").alias("first"),
         (F.max("last") + GRAM - 1).alias("last"),
+        F.flatten(F.collect_list("near")).alias("near"),
     )
-    short = ~F.col("exact") & (F.col("n_runs") < SHORT)
+    # The words near all runs of a span, each once and in order.
+    numbered = F.transform("near", lambda n: F.transform(n["near"], lambda w, i: F.struct((n["since"] + i).alias("at"), w.alias("word"))))
+    spans = spans.withColumn("near", F.array_sort(F.array_distinct(F.flatten(numbered)))["word"])
     needed = F.when(F.col("exact") | short, F.col("n_runs")).otherwise(F.col("n_runs") * COVERED)
     # One word is part of at most ``GRAM`` runs.
     changed = short & (F.col("found") < F.col("n_runs")) & (F.col("found") >= F.col("n_runs") - GRAM)
     spans = stored(spans.where((F.col("found") >= needed) | changed), "license-spans")
-    found = spans.where(~changed).unionByName(_changed_in_one_word(docs, spans.where(changed), known))
-    return found.withColumn("score", F.col("found") / F.col("n_runs")).drop("found", "n_runs", "span", "runs")
+    found = spans.where(~changed).unionByName(_changed_in_one_word(spans.where(changed), known))
+    return found.withColumn("score", F.col("found") / F.col("n_runs")).drop("found", "n_runs", "span", "runs", "near")
+
+
+#: Columns that ``with_licenses`` adds.
+ADDED = ("n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score")
 
 
 def with_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
@@ -189,7 +228,8 @@ def with_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     ``last_word`` (the smallest and largest word number at which one starts, else null),
     ``base_labels`` and ``labels`` (sorted arrays) and ``score`` (the best span's, else 0).
 
-    Null and empty texts have no words and no labels. Repeated rows get equal results."""
+    Null and empty texts have no words and no labels. Repeated rows get equal results. Columns of ``docs``
+    with these names are replaced."""
     spans = license_spans(docs, known if known is not None else own_templates(docs.sparkSession))
     base = F.when(F.col("exact"), F.col("first"))
     notice = F.when(~F.col("exact"), F.struct("label", "score", "first", "last"))
@@ -207,8 +247,11 @@ def with_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     )
     best = F.transform(F.filter("_notices", lambda n: ~beaten(n)), lambda n: n["label"])
     found = found.withColumn("labels", F.array_sort(F.array_union("base_labels", best))).drop("_notices")
-    docs = docs.withColumns({"n_words": F.size(license_words(F.col("text"))).cast("long"), "_hash": F.xxhash64("text")})
+    kept = [c for c in docs.columns if c not in ADDED]
+    docs = docs.select(
+        F.struct(*(F.col(f"`{c}`") for c in kept)).alias("row"), F.size(license_words(F.col("text"))).cast("long").alias("n_words"), F.xxhash64("text").alias("hash")
+    )
     none = F.array().cast("array<string>")
-    joined = docs.join(found, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_hash") == F.col("text_hash")), "left")
+    joined = docs.join(found, F.col("row.doc_id").eqNullSafe(F.col("_id")) & (F.col("hash") == F.col("text_hash")), "left")
     filled = {"n_base": F.lit(0), "base_labels": none, "labels": none, "score": F.lit(0.0)}
-    return joined.withColumns({c: F.coalesce(c, v) for c, v in filled.items()}).drop("_id", "_hash", "text_hash")
+    return joined.select("row.*", *(F.coalesce(c, filled[c]).alias(c) if c in filled else F.col(c) for c in ADDED))
