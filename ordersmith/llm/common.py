@@ -44,6 +44,29 @@ def bound(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def running(values: Column, zero: Column, merge: Callable[[Column, Column], Column]) -> Column:
+    """``merge`` of all ``values`` before each place, from ``zero`` on, and of all of them in one more entry.
+
+    ``merge`` must not depend on how values are grouped, as with sums and maxima. They are merged in parts of
+    about the square root of their number, since an array that grows is copied at every step."""
+
+    def grown(part: Column, start: Column) -> Column:
+        return F.aggregate(part, F.array(start), lambda a, x: F.concat(a, F.array(merge(F.element_at(a, -1), x))))
+
+    def cut(all_values: Column) -> Column:
+        step = F.ceil(F.sqrt(F.size(all_values))).cast("int")
+        return F.transform(F.sequence(F.lit(0), F.size(all_values) - 1, step), lambda i: F.slice(all_values, i + 1, step))
+
+    def joined(parts: Column) -> Column:
+        def inner(starts: Column) -> Column:
+            each = F.transform(parts, lambda p, i: F.slice(grown(p, F.get(starts, i)), F.lit(1), F.size(p)))
+            return F.concat(F.flatten(each), F.array(F.element_at(starts, -1)))
+
+        return bound(grown(F.transform(parts, lambda p: F.aggregate(p, zero, lambda a, x: merge(a, x))), zero), inner)
+
+    return bound(values, lambda v: F.when(F.size(v) > 0, bound(cut(v), joined)).otherwise(F.array(zero)))
+
+
 def split_words(text: Column) -> Column:
     """The runs of characters other than white space, in order."""
     return F.array_remove(F.split(text, r"[ \t-\r]+", -1), "")

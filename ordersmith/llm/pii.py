@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordersmith.llm.common import bound, stored
+from ordersmith.llm.common import bound, running, stored
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -27,7 +27,7 @@ _LOCAL = "A-Za-z0-9._%+-"
 STRICT = {
     "email": rf"(?:(?<![{_LOCAL}])|\G)[{_LOCAL}]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
-    "card": r"[0-9](?:[ -]?[0-9])++",
+    "card": r"[0-9](?:[ -]?[0-9]){12,}+",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 LOOSE = {
@@ -78,30 +78,46 @@ def _holds(kind: str, match: Column) -> Column:
 def located(text: Column, pattern: str) -> Column:
     """Every match of ``pattern`` with its place: ``start`` and ``end`` in characters,
     ``from`` and ``to`` in bytes, and the text ``before`` and ``after`` it."""
-    place = "struct<start:int,end:int,from:int,to:int,match:string,before:string,after:string>"
-
-    def walk(x: Column) -> Column:
-        def step(a: Column, i: Column) -> Column:
-            gap, match = F.get(x["gaps"], i), F.get(x["matches"], i)
-            start, first = a["at"] + F.length(gap), a["byte"] + F.octet_length(gap)
-            end, to = start + F.length(match), first + F.octet_length(match)
-            found = F.struct(
-                start.alias("start"), end.alias("end"), first.alias("from"), to.alias("to"), match.alias("match"),
-                F.right(gap, F.lit(BEFORE)).alias("before"), F.left(F.get(x["gaps"], i + 1), F.lit(1)).alias("after"),
+
+    def placed(x: Column) -> Column:
+        size = lambda length: F.transform(x["matches"], lambda m, i: length(F.get(x["gaps"], i)) + length(m))
+        before = F.struct(*(running(size(f), F.lit(0), lambda a, b: a + b).alias(n) for n, f in (("chars", F.length), ("bytes", F.octet_length))))
+
+        def described(match: Column, i: Column, b: Column) -> Column:
+            gap = F.get(x["gaps"], i)
+            start, first = F.get(b["chars"], i) + F.length(gap), F.get(b["bytes"], i) + F.octet_length(gap)
+            return F.struct(
+                start.alias("start"), (start + F.length(match)).alias("end"), first.alias("from"), (first + F.octet_length(match)).alias("to"),
+                match.alias("match"), F.right(gap, F.lit(BEFORE)).alias("before"), F.left(F.get(x["gaps"], i + 1), F.lit(1)).alias("after"),
             )
-            return F.struct(end.alias("at"), to.alias("byte"), F.concat(a["out"], F.array(found)).alias("out"))
 
-        none = F.array().cast(f"array<{place}>")
-        begin = F.struct(F.lit(0).alias("at"), F.lit(0).alias("byte"), none.alias("out"))
-        numbers = F.sequence(F.lit(0), F.size(x["matches"]) - 1)
-        return F.when(F.size(x["matches"]) == 0, none).otherwise(F.aggregate(numbers, begin, step, lambda a: a["out"]))
+        return bound(before, lambda b: F.transform(x["matches"], lambda m, i: described(m, i, b)))
 
     gaps, matches = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    return bound(F.struct(gaps.alias("gaps"), matches.alias("matches")), walk)
+    return bound(F.struct(gaps.alias("gaps"), matches.alias("matches")), placed)
+
+
+def apart(spans: Column, others: Column) -> Column:
+    """Those of ``spans`` that overlap none of ``others``, in order of place.
+
+    Both are sorted together. A span is free if all others that start before it have ended, and the next
+    one starts after it."""
+    last = F.lit(2**31 - 1)
+
+    def free(both: Column) -> Column:
+        ended = running(F.transform(both, lambda s: F.when(s["other"], s["end"]).otherwise(0)), F.lit(0), F.greatest)
+        starts = F.transform(both, lambda s: F.when(s["other"], s["start"]).otherwise(last))
+        following = F.reverse(running(F.reverse(starts), last, F.least))
 
+        def chosen(x: Column) -> Column:
+            clear = lambda s, i: ~s["other"] & (F.get(x["ended"], i) <= s["start"]) & (F.get(x["following"], i + 1) >= s["end"])
+            return F.filter(both, clear)["span"]
 
-def _overlaps(a: Column, b: Column) -> Column:
-    return (a["start"] < b["end"]) & (b["start"] < a["end"])
+        return bound(F.struct(ended.alias("ended"), following.alias("following")), chosen)
+
+    entry = lambda s, other: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit(other).alias("other"), s.alias("span"))
+    both = F.concat(F.transform(spans, lambda s: entry(s, False)), F.transform(others, lambda s: entry(s, True)))
+    return F.when((F.size(spans) > 0) & (F.size(others) > 0), bound(F.array_sort(both), free)).otherwise(spans)
 
 
 def _described(kind: str, span: Column, strict: bool) -> Column:
@@ -146,9 +162,8 @@ def with_candidates(docs: DataFrame) -> DataFrame:
     docs = docs.withColumn("_strict", F.flatten(F.array_compact(F.array(*(f"_{k}" for k in KINDS)))))
     parts = []
     for kind in KINDS:
-        free = F.filter(f"_loose_{kind}", lambda s: ~F.exists("_strict", lambda b: _overlaps(s, b)))
         parts.append(F.transform(f"_{kind}", lambda s: _described(kind, s, True)))
-        parts.append(F.transform(free, lambda s: _described(kind, s, False)))
+        parts.append(F.transform(apart(F.col(f"_loose_{kind}"), F.col("_strict")), lambda s: _described(kind, s, False)))
     docs = docs.withColumn("_candidates", F.flatten(F.array_compact(F.array(*parts))))
     return docs.drop("_strict", *(f"_{k}" for k in KINDS), *(f"_loose_{k}" for k in KINDS))
 
@@ -216,8 +231,8 @@ def with_spans(docs: DataFrame, threshold: float = 0.5, keep_text: bool = True)
     """``docs`` with ``spans``: an array of ``kind``, ``start``, ``end`` (characters, end
     exclusive), ``from``, ``to`` (bytes) and ``strict``, by kind and place.
 
-    Without ``keep_text`` the text is left out of the result. Null and empty texts have no spans. Repeated rows get equal spans. The work for one text
-    grows with its length and, slightly, with the square of its number of candidates."""
+    Without ``keep_text`` the text is left out of the result. Null and empty texts have no spans. Repeated
+    rows get equal spans. The work for one text grows nearly in proportion to its length."""
     found = with_candidates(docs)
     found = stored(found if keep_text else found.drop("text"), "pii-candidates")
     weights = stored(classifier(found), "pii-classifier").scalar()
@@ -240,17 +255,19 @@ def masked(text: Column, spans: Column) -> Column:
     """``text`` with each span replaced by its kind in brackets, such as ``[EMAIL]``.
 
     Overlapping spans are replaced together, under the name of the first."""
-    raw = text.cast("binary")
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
 
-    def step(a: Column, s: Column) -> Column:
-        between = F.substring(raw, a["at"] + 1, s["from"] - a["at"]).cast("string")
-        mark = F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]"))
-        grown = F.concat(a["out"], F.array(between, mark))
-        return F.struct(
-            F.greatest(a["at"], s["to"]).alias("at"), F.when(s["from"] < a["at"], a["out"]).otherwise(grown).alias("out")
-        )
+    def replaced(x: Column) -> Column:
+        between = lambda start, end: F.substring(x["raw"], start + 1, end - start).cast("string")
+
+        def piece(s: Column, i: Column) -> Column:
+            done, mark = F.get(x["done"], i), F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]"))
+            return F.when(s["from"] >= done, F.concat(between(done, s["from"]), mark)).otherwise("")
+
+        return F.concat(F.array_join(F.transform(x["spans"], piece), ""), between(F.element_at(x["done"], -1), F.length(x["raw"])))
+
+    def prepared(ordered: Column) -> Column:
+        done = running(ordered["to"], F.lit(0), F.greatest)
+        return F.struct(ordered.alias("spans"), done.alias("done"), text.cast("binary").alias("raw"))
 
     ordered = F.array_sort(F.transform(spans, lambda s: F.struct(*(s[c].alias(c) for c in ("from", "to", "kind")))))
-    rest = lambda a: F.concat(F.array_join(a["out"], ""), F.substring(raw, a["at"] + 1, F.length(raw)).cast("string"))
-    return F.when(F.size(spans) > 0, F.aggregate(ordered, begin, step, rest)).otherwise(text)
+    return F.when(F.size(spans) > 0, bound(bound(ordered, prepared), replaced)).otherwise(text)
