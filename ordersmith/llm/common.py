@@ -64,7 +64,8 @@ def running(values: Column, zero: Column, merge: Callable[[Column, Column], Colu
 
         return bound(grown(F.transform(parts, lambda p: F.aggregate(p, zero, lambda a, x: merge(a, x))), zero), inner)
 
-    return bound(values, lambda v: F.when(F.size(v) > 0, bound(cut(v), joined)).otherwise(F.array(zero)))
+    # Few values are merged faster in one part.
+    return bound(values, lambda v: F.when(F.size(v) > 64, bound(cut(v), joined)).otherwise(grown(v, zero)))
 
 
 def split_words(text: Column) -> Column:
