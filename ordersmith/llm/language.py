@@ -29,15 +29,18 @@ def language_samples(
 ) -> dict[str, str]:
     """Sample text of each ``lang`` in ``labelled`` (``key``, ``text``, ``lang``).
 
-    A sample joins the beginnings (``text_chars``) of about ``texts`` texts, picked by a hash
-    of ``key``. That bounds what the driver gathers; rows without language or text are skipped."""
+    A sample joins a passage (``text_chars``) of each of about ``texts`` texts. Hashes pick
+    the texts, by ``key``, and the place of the passage, which may lie anywhere in its text. That bounds what the
+    driver gathers. Rows without language or text are skipped; repeated rows are picked together."""
     rows = labelled.where("lang is not null and text is not null")
     counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     if not counts:
         return {}
     share = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, texts / n))))
     draw = F.pmod(F.xxhash64(key), F.lit(1_000_003)) / 1_000_003.0
-    picked = rows.where(draw < share[F.col("lang")]).select("lang", F.left("text", F.lit(text_chars)).alias("text"))
+    places = F.greatest(F.length("text") - text_chars, F.lit(0)) + 1
+    start = F.pmod(F.xxhash64("text", key), places).cast("int") + 1
+    picked = rows.where(draw < share[F.col("lang")]).select("lang", F.substring("text", start, F.lit(text_chars)).alias("text"))
     samples: dict[str, list[str]] = {lang: [] for lang in counts}
     for r in picked.orderBy("lang", "text").collect():
         samples[r["lang"]].append(r["text"])
