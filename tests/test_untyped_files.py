@@ -1,5 +1,7 @@
 """Exports with damaged lines, and types found from text."""
 
+import re
+
 from ordersmith.sources.exports import read_export, read_records
 from ordersmith.sources.inference import column_types, with_types
 
@@ -49,6 +51,14 @@ def test_records_are_whole_however_files_are_cut(spark, scratch):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
+def test_only_lines_of_broken_records_are_moved(spark, scratch):
+    spark.range(2000).selectExpr("concat(id, ',plain') as line").coalesce(1).write.mode("overwrite").text(scratch)
+    plan = read_records(spark, scratch)._jdf.queryExecution().optimizedPlan().toString()
+    # Lines are not sorted by piece; only those of values with line breaks are, by file.
+    assert "windowspecdefinition(file#" in plan and not re.search(r"windowspecdefinition\(file#\w+, piece#\w+, ", plan)
+    assert read_records(spark, scratch, header=False).count() == 2000
+
+
 def test_types_follow_from_all_values(spark):
     columns = {
         "whole": ["1", " -2 ", None, "9223372036854775807"],
