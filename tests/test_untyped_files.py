@@ -4,6 +4,7 @@ import re
 
 from ordersmith.sources.exports import read_export, read_records
 from ordersmith.sources.inference import column_types, with_types
+from ordersmith.sources.raw import read_table
 
 #: A made-up export: too many and too few fields, quotes, line breaks, an empty line and padding.
 RECORDS = [
@@ -59,6 +60,22 @@ def test_only_lines_of_broken_records_are_moved(spark, scratch):
     assert read_records(spark, scratch, header=False).count() == 2000
 
 
+def test_files_with_line_breaks_in_fields_are_read_in_pieces(spark, scratch):
+    rows = [(str(i), f'a\n"{i}", b' if i % 3 else None, " padded ") for i in range(400)]
+    spark.createDataFrame(rows, "id string, `two\nlines` string, `c``d` string").coalesce(1).write.mode("overwrite").options(
+        header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    ).csv(scratch)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        text = read_table(spark, scratch, "csv", line_breaks=True)
+        assert text.columns == ["id", "two\nlines", "c`d"]
+        assert text.rdd.getNumPartitions() > 5
+        assert sorted(map(tuple, text.collect()), key=lambda r: int(r[0])) == rows
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_types_follow_from_all_values(spark):
     columns = {
         "whole": ["1", " -2 ", None, "9223372036854775807"],
