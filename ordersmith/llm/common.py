@@ -17,12 +17,12 @@ from ordersmith.session import run_folder
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """``df`` written as Parquet to the cluster's shared work folder and read back.
 
     Later steps start from the files, so a lost executor costs no more than its own tasks."""
     path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -239,7 +239,18 @@ def test_text_that_near_copies_share_is_kept(spark):
     texts = [r["main_text"].split("\n") for r in extraction.with_main_text(pages).orderBy("page_id").collect()]
     assert [t[-7:] for t in texts[:5] + texts[9:14]] == [[*story, f"{words(9)} n{i}"] for i in range(5)] * 2
     assert texts[5:9] == [[words(20 + i)] for i in range(4)]
-    assert texts[14:] == [["Our motto", words(30 + i)] for i in range(4)]
+    assert texts[14:] == [[words(30 + i)] for i in range(4)]
+
+
+def test_templates_are_learned_from_marked_articles_too(spark):
+    # Made-up pages: a notice without a name in every article, and one article in three near-copies.
+    notice = "<div>Read this on our app</div>"
+    stories = [f"<p>{words(i)}" for i in range(5)] + ["".join(f"<p>{words(50 + k)}" for k in range(6)) + f"<p>n{i}" for i in range(3)]
+    rows = [(i, f"https://a.test/{i}", f"<nav>m{i}</nav><article><h1>t{i}</h1>{notice}{s}</article>") for i, s in enumerate(stories)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    texts = [r["main_text"].split("\n") for r in extraction.with_main_text(pages).orderBy("page_id").collect()]
+    assert texts[:5] == [[f"t{i}", words(i)] for i in range(5)]
+    assert texts[5:] == [[f"t{i + 5}", *(words(50 + k) for k in range(6)), f"n{i}"] for i in range(3)]
 
 
 @pytest.mark.parametrize("first", [None, "", "<h1>Not found</h1>", f"<table><tr><td>{words(99)}</table>"])
