@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordersmith.plans.batch import BatchRun, run_all_reports
+from ordersmith.plans.staging import ParsedTable
 from ordersmith.sources.catalog import load_report
 
 PUBLISHED = "run_day date, version int, folder string"
@@ -39,9 +40,14 @@ def published_runs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish_run(
-    spark: SparkSession, root: str, run_day: dt.date, raw_orders: DataFrame, raw_customers: DataFrame, products: DataFrame
+    spark: SparkSession,
+    root: str,
+    run_day: dt.date,
+    raw_orders: DataFrame | ParsedTable,
+    raw_customers: DataFrame | ParsedTable,
+    products: DataFrame,
 ) -> BatchRun:
-    """Run the batch for ``run_day`` and publish all its outputs together.
+    """Run the batch for ``run_day``, over raw tables or parsed ones, and publish all its outputs together.
 
     A repeated run becomes a new version of the same day and replaces nothing before it is whole."""
     root = root.rstrip("/")
